@@ -38,12 +38,12 @@ def norm(value, digits: int = 6):
             value = value.replace(tzinfo=dt.timezone.utc)
         delta = value - _EPOCH
         return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, norm(v, digits)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(norm(v, digits) for v in value)
     return value
 
 
