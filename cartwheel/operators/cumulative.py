@@ -82,3 +82,20 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: dic
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
         cols.append((lo + frac * (hi - lo)).alias(name))
     return picked.select(*cols)
+
+
+def ordinal(df: DataFrame, keys: list[str], major: str, minor: list[str], descending: bool = False,
+            name: str = "ordinal") -> DataFrame:
+    """0-based position of each row within its key group, ordered by ``major`` then ``minor``.
+
+    ``major`` is numeric. Rows sharing a ``major`` value are numbered by a
+    window over just those rows; everything before them comes from
+    :func:`running_totals` over distinct ``major`` values.
+    """
+    per_major = df.groupBy(*keys, major).agg(F.count(F.lit(1)).alias("_k"))
+    before = running_totals(per_major, keys, major, ["_k"], descending=descending).select(
+        *keys, major, F.col("_k_before").alias("_before"))
+    tie = Window.partitionBy(*keys, major).orderBy(*minor)
+    return (df.join(before, [*keys, major])
+            .withColumn(name, F.col("_before") + F.row_number().over(tie) - 1)
+            .drop("_before"))

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                    **options) -> None:
     """Replace the whole table at ``path``."""
-    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+    writer = df.write.mode("overwrite").format(fmt).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
