@@ -32,3 +32,4 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
