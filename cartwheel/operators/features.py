@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions import json as js
 from cartwheel.functions.time import elapsed_seconds
 
 VIEW = "view"
@@ -223,3 +224,44 @@ def user_features_wide(pairs: DataFrame, category_views: DataFrame, category_pur
                 "view_category", "category_view_count", "purchase_category",
                 "category_purchase_count", "last_interaction_time")
     )
+
+
+def metadata_features(interactions: DataFrame) -> DataFrame:
+    """Page URL, referrer and its host, device, order id and quantity from event metadata."""
+    doc = js.parse(F.col("metadata"))
+    referrer = js.json_string(doc, "$.referrer")
+    return interactions.select(
+        "user_id", "product_id", "event_type", "timestamp", "session_id",
+        js.json_string(doc, "$.page_url").alias("page_url"),
+        referrer.alias("referrer"),
+        js.url_host(referrer).alias("referrer_host"),
+        js.json_string(doc, "$.device").alias("device"),
+        js.json_integer(doc, "$.order_id", "bigint").alias("order_id"),
+        js.json_integer(doc, "$.quantity", "int").alias("quantity"),
+    )
+
+
+def attribute_features(products: DataFrame) -> DataFrame:
+    """Colour, size, weight and dimensions from the catalog attributes; price passes through."""
+    doc = js.parse(F.col("attributes"))
+    return products.select(
+        "product_id", "price",
+        js.json_string(doc, "$.color").alias("color"),
+        js.json_string(doc, "$.size").alias("size"),
+        js.json_integer(doc, "$.weight_g").alias("weight_g"),
+        js.json_integer(doc, "$.dims.w").alias("dims_w"),
+        js.json_integer(doc, "$.dims.h").alias("dims_h"),
+    )
+
+
+def demographic_features(users: DataFrame) -> DataFrame:
+    """Age, gender, country and city from the demographics JSON, and the normalised email."""
+    doc = js.parse(F.col("demographics"))
+    return users.select(
+        "user_id",
+        js.json_integer_or_digits(doc, "$.age", "int").alias("age"),
+        js.json_string(doc, "$.gender").alias("gender"),
+        js.json_string(doc, "$.location.country").alias("country"),
+        js.json_string(doc, "$.location.city").alias("city"),
+        F.lower(F.trim(F.col("email"))).alias("email_norm"),
+    )

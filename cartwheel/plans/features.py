@@ -15,7 +15,7 @@ from cartwheel.functions.time import utc_timestamp
 from cartwheel.operators import features as feat
 from cartwheel.session import run_folder
 from cartwheel.sources.lake import overwrite_table, read_back
-from cartwheel.sources.tables import scan_interactions, scan_products
+from cartwheel.sources.tables import scan_interactions, scan_products, scan_users
 
 # The as-of time of the data set: the end of the last loaded day.
 AS_OF = "2026-12-01 00:00:00"
@@ -100,6 +100,21 @@ def user_product_features(spark: SparkSession, data_dir: str, table_path: str |
     return write_feature_table(features, table_path or f"{run_folder(spark, 'features')}/user_product_features")
 
 
+def metadata_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fields of the event metadata JSON."""
+    return feat.metadata_features(scan_interactions(spark, data_dir))
+
+
+def attribute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fields of the catalog attributes JSON."""
+    return feat.attribute_features(scan_products(spark, data_dir))
+
+
+def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fields of the user demographics JSON and the normalised email."""
+    return feat.demographic_features(scan_users(spark, data_dir))
+
+
 # Reference SQL of the same results, over tables registered under their names.
 
 _DWELL_SESSIONS = """
@@ -195,3 +210,44 @@ USER_PRODUCT_FEATURES_SQL = f"""
     LEFT JOIN cp ON cp.user_id = pf.user_id AND cp.category = cat.category
     LEFT JOIN li ON li.user_id = pf.user_id
     WHERE pf.user_id IS NOT NULL AND pf.product_id IS NOT NULL"""
+
+
+def _json_str(col: str, path: str) -> str:
+    return f"CASE WHEN json_type({col}, '{path}') = 'VARCHAR' THEN json_extract_string({col}, '{path}') END"
+
+
+def _json_int(col: str, path: str, sql_type: str = "BIGINT") -> str:
+    return (f"CASE WHEN json_type({col}, '{path}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN try_cast(json_extract({col}, '{path}') AS {sql_type}) END")
+
+
+METADATA_FEATURES_SQL = f"""
+    WITH m AS (SELECT *, CASE WHEN json_valid(metadata) THEN metadata END AS doc FROM user_interactions)
+    SELECT user_id, product_id, event_type, "timestamp", session_id,
+           {_json_str('doc', '$.page_url')} AS page_url,
+           {_json_str('doc', '$.referrer')} AS referrer,
+           lower(nullif(regexp_extract({_json_str('doc', '$.referrer')},
+                 '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#@]*@)?([^/?#:]*)', 2), '')) AS referrer_host,
+           {_json_str('doc', '$.device')} AS device,
+           {_json_int('doc', '$.order_id')} AS order_id,
+           {_json_int('doc', '$.quantity', 'INTEGER')} AS quantity
+    FROM m"""
+
+ATTRIBUTE_FEATURES_SQL = f"""
+    WITH p AS (SELECT *, CASE WHEN json_valid(attributes) THEN attributes END AS doc FROM products)
+    SELECT product_id, price, {_json_str('doc', '$.color')} AS color, {_json_str('doc', '$.size')} AS size,
+           {_json_int('doc', '$.weight_g')} AS weight_g, {_json_int('doc', '$.dims.w')} AS dims_w,
+           {_json_int('doc', '$.dims.h')} AS dims_h
+    FROM p"""
+
+DEMOGRAPHIC_FEATURES_SQL = f"""
+    WITH u AS (SELECT *, CASE WHEN json_valid(demographics) THEN demographics END AS doc FROM users)
+    SELECT user_id,
+           CASE WHEN json_type(doc, '$.age') IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(doc, '$.age') AS INTEGER)
+                WHEN json_type(doc, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(doc, '$.age'), '[0-9]+')
+                  THEN try_cast(json_extract_string(doc, '$.age') AS INTEGER) END AS age,
+           {_json_str('doc', '$.gender')} AS gender,
+           {_json_str('doc', '$.location.country')} AS country,
+           {_json_str('doc', '$.location.city')} AS city,
+           lower(trim(email)) AS email_norm
+    FROM u"""
