@@ -29,8 +29,7 @@ def running_totals(df: DataFrame, keys: list[str], order: str, measures: list[st
     the row itself. ``order`` must be numeric and non-NULL.
     """
     if not keys:
-        constant = df.withColumn("_all", F.lit(0))
-        return running_totals(constant, ["_all"], order, measures, descending, buckets).drop("_all")
+        return _running_totals_whole(df, order, measures, descending, buckets)
     sort_value: Column = -F.col(order) if descending else F.col(order)
     fractions = [i / buckets for i in range(1, buckets)]
     staged = df.withColumn("_sort", sort_value.cast("double"))
@@ -99,3 +98,33 @@ def ordinal(df: DataFrame, keys: list[str], major: str, minor: list[str], descen
     return (df.join(before, [*keys, major])
             .withColumn(name, F.col("_before") + F.row_number().over(tie) - 1)
             .drop("_before"))
+
+
+def _running_totals_whole(df: DataFrame, order: str, measures: list[str], descending: bool,
+                          buckets: int) -> DataFrame:
+    """:func:`running_totals` over the whole frame.
+
+    The bucket bounds and per-bucket offsets are at most ``buckets`` values,
+    so they are read once and applied as literals instead of being joined.
+    """
+    sort_value: Column = -F.col(order) if descending else F.col(order)
+    staged = df.withColumn("_sort", sort_value.cast("double"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = staged.agg(F.percentile_approx("_sort", fractions, 10_000).alias("b")).first()["b"] or []
+    bound_array = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    staged = staged.withColumn("_bucket", F.size(F.filter(bound_array, lambda b: b < F.col("_sort"))))
+    totals = {r["_bucket"]: r for r in
+              staged.groupBy("_bucket").agg(*[F.sum(m).alias(m) for m in measures]).collect()}
+    inside = Window.partitionBy("_bucket").orderBy("_sort").rowsBetween(Window.unboundedPreceding, -1)
+    out = staged
+    for m in measures:
+        running, offsets = 0, {}
+        for b in sorted(totals):
+            offsets[b] = running
+            running += totals[b][m] or 0
+        offset = F.lit(0)
+        for b, value in offsets.items():
+            offset = F.when(F.col("_bucket") == b, F.lit(value)).otherwise(offset)
+        out = out.withColumn(f"{m}_before", offset + F.coalesce(F.sum(m).over(inside), F.lit(0)))
+        out = out.withColumn(f"{m}_through", F.col(f"{m}_before") + F.col(m))
+    return out.drop("_sort", "_bucket")

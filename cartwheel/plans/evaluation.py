@@ -61,7 +61,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, report_path: str | None =
     report = evaluation_report(_scored(spark, data_dir), VERSION)
     path = report_path or f"{run_folder(spark, 'evaluation')}/report"
     overwrite_table(report.coalesce(1), path)
-    return read_back(spark, path)
+    return read_back(spark, path, schema=report.schema)
 
 
 def model_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def build_user_features_wide(interactions: DataFrame, products: DataFrame) -> Da
 def write_feature_table(features: DataFrame, path: str) -> DataFrame:
     """Overwrite the whole feature table at ``path`` and return it as read back."""
     overwrite_table(features, path)
-    return read_back(features.sparkSession, path)
+    return read_back(features.sparkSession, path, schema=features.schema)
 
 
 def user_features_wide(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

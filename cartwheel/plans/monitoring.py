@@ -68,21 +68,23 @@ def _period(ts: F.Column, start: str, end: str) -> F.Column:
     return (day >= utc_date_literal(start)) & (day < utc_date_literal(end))
 
 
-def _drift(df: DataFrame, ts: str, value: str, periods: tuple, table: str) -> DataFrame:
-    rows = (df.where(F.col(value).isNotNull() & ~F.isnan(value)).dropDuplicates(["request_id"])
-            .select(F.lit(table).alias("table_name"), F.lit(value).alias("column_name"), ts, value))
-    base = rows.where(_period(F.col(ts), periods[0], periods[1]))
-    current = rows.where(_period(F.col(ts), periods[2], periods[3]))
-    return mon.population_stability(base, current, ["table_name", "column_name"], value)
+def _drift_rows(df: DataFrame, ts: str, value: str, periods: tuple, table: str) -> DataFrame:
+    rows = df.where(F.col(value).isNotNull() & ~F.isnan(value)).dropDuplicates(["request_id"])
+    period = (F.when(_period(F.col(ts), periods[0], periods[1]), F.lit("base"))
+              .when(_period(F.col(ts), periods[2], periods[3]), F.lit("current")))
+    return rows.select(F.lit(table).alias("table_name"), F.lit(value).alias("column_name"),
+                       period.alias("period"), F.col(value).cast("double").alias("value"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability index of served scores and of request latency."""
-    scores = _drift(read_table(spark, data_dir, "prediction_log"), "served_at", "score",
-                    SCORE_DRIFT_PERIODS, "prediction_log")
-    latency = _drift(read_table(spark, data_dir, "api_requests"), "ts", "latency_ms",
-                     LATENCY_DRIFT_PERIODS, "api_requests")
-    return scores.unionByName(latency)
+    rows = (_drift_rows(read_table(spark, data_dir, "prediction_log"), "served_at", "score",
+                        SCORE_DRIFT_PERIODS, "prediction_log")
+            .unionByName(_drift_rows(read_table(spark, data_dir, "api_requests"), "ts", "latency_ms",
+                                     LATENCY_DRIFT_PERIODS, "api_requests")))
+    keys = ["table_name", "column_name"]
+    return mon.population_stability(rows.where(F.col("period") == "base"),
+                                    rows.where(F.col("period") == "current"), keys, "value")
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.time import utc_date
 from cartwheel.schemas import INTERACTIONS
-from cartwheel.sources.lake import overwrite_partitions
+from cartwheel.sources.lake import overwrite_partitions, read_back
 from cartwheel.streaming.topics import JSON_TIMESTAMP_FORMAT
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -29,8 +29,7 @@ ARCHIVE_SCHEMA = T.StructType([
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archive as written by the archiving jobs, committed files only."""
-    return (spark.read.schema(ARCHIVE_SCHEMA).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(archive))
+    return read_back(spark, archive, fmt="json", schema=ARCHIVE_SCHEMA, timestampFormat=JSON_TIMESTAMP_FORMAT)
 
 
 def compact_archive(spark: SparkSession, archives: list[str], lake: str, dates: list | None = None) -> None:

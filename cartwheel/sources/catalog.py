@@ -17,18 +17,27 @@ from cartwheel.sources.lake import overwrite_table
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_CORRUPT = "_corrupt_record"
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(products, rejects)`` of a catalog CSV export read with the declared schema."""
-    schema = T.StructType(list(PRODUCTS.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    raw = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", _CORRUPT).schema(schema).csv(path))
-    # The corrupt-record column must be materialised before it is filtered on.
-    raw = raw.withColumn("_bad", F.col(_CORRUPT).isNotNull())
-    products = raw.where(~F.col("_bad")).select(*PRODUCTS.fieldNames())
-    rejects = raw.where(F.col("_bad")).select(F.col(_CORRUPT).alias("raw_record"), F.lit("unparsable").alias("reason"))
+    """``(products, rejects)`` of a catalog CSV export.
+
+    The file is read with a declared all-text schema and each field is then
+    converted to its declared type; a row whose present id or price does not
+    convert is a reject, with its text kept for inspection.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in PRODUCTS.fields])
+    raw = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").schema(text_schema).csv(path)
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in PRODUCTS.fields]
+    staged = raw.select(*typed, *[F.col(f.name).alias(f"_text_{f.name}") for f in PRODUCTS.fields])
+    failed = None
+    for name in ("product_id", "price"):
+        bad = F.col(f"_text_{name}").isNotNull() & F.col(name).isNull()
+        failed = bad if failed is None else failed | bad
+    products = staged.where(~failed).select(*PRODUCTS.fieldNames())
+    rejects = staged.where(failed).select(
+        *[F.col(f"_text_{f.name}").alias(f.name) for f in PRODUCTS.fields],
+        F.lit("unparsable id or price").alias("reason"))
     return products, rejects
 
 

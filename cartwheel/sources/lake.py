@@ -27,9 +27,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
      .partitionBy(*partition_by).save(path))
 
 
-def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    reader = spark.read.format(fmt)
+def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    """Read a written table; with a schema, a table written from no rows reads as empty."""
+    reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(jvm_path):
+            return spark.createDataFrame([], schema)
     return reader.load(path)
 
