@@ -52,6 +52,15 @@ def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.fit_vocabulary(sets.where(F.col("split") == "train"))
 
 
+def training_vocabulary(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Fit the vocabulary on the training examples alone, save it under ``folder`` and read it back."""
+    events, catalog = scan_interactions(spark, data_dir), scan_products(spark, data_dir)
+    train = prep.labelled_examples(events, catalog, TRAIN_CUTOFF, HORIZON_DAYS)
+    path = f"{folder}/vocabulary"
+    overwrite_table(prep.fit_vocabulary(train), path)
+    return read_back(spark, path)
+
+
 def prepared_sets(spark: SparkSession, data_dir: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(examples with features, vocabulary)``; the vocabulary is fitted on train only and saved once."""
     folder = folder or run_folder(spark, "training")
