@@ -207,3 +207,6 @@ THRESHOLD_ALERTS_SQL = f"""
     UNION ALL
     SELECT 'auc_low', 'all', CAST(day AS TIMESTAMP) AT TIME ZONE 'UTC', roc_auc, CAST(0.65 AS DOUBLE)
     FROM ({MODEL_QUALITY_TREND_SQL}) WHERE roc_auc < 0.65"""
+
+PROFILE_PREVIEW_SQL = """
+    SELECT * FROM prediction_log ORDER BY request_id, served_at LIMIT 5"""

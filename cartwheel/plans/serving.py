@@ -136,3 +136,6 @@ NEST_RECOMMENDATIONS_SQL = f"""
 
 DROP_FAILED_SCORES_SQL = """
     SELECT * FROM prediction_log WHERE score IS NOT NULL AND NOT isnan(score)"""
+
+FAILED_SCORES_SQL = """
+    SELECT * FROM prediction_log WHERE score IS NULL OR isnan(score)"""
