@@ -78,7 +78,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.score_histogram(scores, VERSION, 20)
 
 
-# Reference SQL, stated by definition (pairwise for ROC areas).
+# The same results stated in SQL by definition (pairwise for ROC areas).
 
 _SCORED = """
     SELECT DISTINCT * FROM prediction_log

@@ -115,7 +115,7 @@ def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.demographic_features(scan_users(spark, data_dir))
 
 
-# Reference SQL of the same results, over tables registered under their names.
+# The same results stated in SQL, over tables registered under their names.
 
 _DWELL_SESSIONS = """
     SELECT user_id, product_id, session_id,

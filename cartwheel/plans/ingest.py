@@ -29,7 +29,7 @@ def union_interaction_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.union_interactions(clicks, purchases)
 
 
-# Reference SQL of the decoder over the message table.
+# The decoder stated in SQL over the message table.
 
 DECODED_MESSAGES_SQL = r"""
     WITH m AS (

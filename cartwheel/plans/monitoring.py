@@ -102,7 +102,7 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.unionByName(latency).unionByName(quality)
 
 
-# Reference SQL over tables registered under their names.
+# The same results stated in SQL, over tables registered under their names.
 
 def _rate_sql(status_filter: str) -> str:
     return f"""

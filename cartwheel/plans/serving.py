@@ -110,7 +110,7 @@ def reuse_fresh_scores(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                                        utc_timestamp(as_of), score)
 
 
-# Reference SQL over tables registered under their names.
+# The same results stated in SQL, over tables registered under their names.
 
 _SERVED = f"""
     SELECT DISTINCT * FROM prediction_log

@@ -132,7 +132,7 @@ def deepfm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.deepfm_score(prepared, network).select("split", "user_id", "product_id", "score")
 
 
-# Reference SQL over tables registered under their names.
+# The same results stated in SQL, over tables registered under their names.
 
 def _features_before(cutoff: str) -> str:
     source = f"""(SELECT * FROM user_interactions WHERE "timestamp" < TIMESTAMPTZ '{cutoff} 00:00:00+00')"""
