@@ -56,7 +56,7 @@ def test_gradients_match_finite_differences():
     net = _small_model()
     x = np.column_stack([rng.random((7, 5)) * 3, rng.integers(0, 6, 7), rng.integers(0, 5, 7), rng.integers(0, 3, 7)])
     y = rng.integers(0, 2, 7).astype(float)
-    _, _, grads, table_grads = tr.loss_and_grads(net, x, y)
+    _, _, grads, table_grads = tr.loss_and_grads(net, x, y, l2=1e-3)
     eps = 1e-6
     for name in ["linear_w", "numeric_v", "w1", "b2", "w_out"]:
         value = np.asarray(getattr(net, name), dtype=float)
@@ -64,21 +64,21 @@ def test_gradients_match_finite_differences():
         for i in range(0, flat.size, max(1, flat.size // 5)):
             old = flat[i]
             flat[i] = old + eps
-            up = tr.loss_and_grads(net, x, y)[0]
+            up = tr.loss_and_grads(net, x, y, l2=1e-3)[0]
             flat[i] = old - eps
-            down = tr.loss_and_grads(net, x, y)[0]
+            down = tr.loss_and_grads(net, x, y, l2=1e-3)[0]
             flat[i] = old
             assert (up - down) / (2 * eps) == pytest.approx(np.asarray(grads[name]).ravel()[i], abs=1e-6)
     rows, grad = table_grads[0]
-    r = rows[0]
+    r = int(np.asarray(x[:, 5], dtype=int)[0])
     for d in range(net.dim):
         old = net.tables[0][r, d]
         net.tables[0][r, d] = old + eps
-        up = tr.loss_and_grads(net, x, y)[0]
+        up = tr.loss_and_grads(net, x, y, l2=1e-3)[0]
         net.tables[0][r, d] = old - eps
-        down = tr.loss_and_grads(net, x, y)[0]
+        down = tr.loss_and_grads(net, x, y, l2=1e-3)[0]
         net.tables[0][r, d] = old
-        assert (up - down) / (2 * eps) == pytest.approx(grad[0, d], abs=1e-6)
+        assert (up - down) / (2 * eps) == pytest.approx(grad[r, d], abs=1e-6)
 
 
 def _planted(spark, n_train=3000, n_test=1000):
