@@ -186,7 +186,7 @@ def removed_words(texts: pa.Table, answers: pa.Table, width: int) -> np.ndarray:
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 13,
-                   keep: list[str] | None = None, bucket_size: int = 16_000_000) -> DataFrame:
+                   keep: list[str] | None = None, bucket_size: int = 8_000_000) -> DataFrame:
     """The ``keep`` columns of every row (all others by default) with the text that is new in it.
 
     ``kept_text`` is the text without the removed words and the white space
