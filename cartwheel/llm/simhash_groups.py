@@ -191,6 +191,7 @@ def simhash_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     first = linked.groupBy("root").agg(F.min("least").alias("group_least"))
     group = linked.select("fp", "root").join(first, "root").select("fp", "group_least")
     named = distinct.join(group, "fp", "left").select("fp", F.coalesce("group_least", "least").alias("_least"))
+    named = written(named, "simhash")  # a shuffle of its own lets Spark split the join of a text that many rows share
     return rows.join(named, "fp").select(
         *keep, F.col("fp").alias("fingerprint"), F.col("_least.key").alias("component_id"),
         (F.col("_row") == F.col("_least.row")).alias("leads"))
