@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import written
+from cartwheel.llm.text import carried, written
 
 WORD = r"A-Za-z0-9._%+-"
 #: Form of each kind. The look-behinds keep a search from starting inside a run that it has already refused.
@@ -116,10 +116,10 @@ def find_personal_data(documents: DataFrame, text: str = "text", keep: list[str]
     """
     keep = [c for c in (documents.columns if keep is None else keep) if c not in ("base_spans", "spans")]
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = documents.select(*keep, whole.alias("_text"), *[
+    rows = documents.select(carried(keep), whole.alias("_text"), *[
         F.regexp_extract_all(whole, F.lit(form), F.lit(0)).alias(f"_{kind}") for kind, form in FORMS.items()],
         F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)).alias("_other"))
-    rows = rows.select(*keep, *[
+    rows = rows.select("_kept", *[
         valid(located(F.col("_text"), form, F.col(f"_{kind}")), kind).alias(f"_{kind}") for kind, form in FORMS.items()],
         located(F.col("_text"), CANDIDATE, F.col("_other")).alias("_other"))
 
@@ -129,7 +129,7 @@ def find_personal_data(documents: DataFrame, text: str = "text", keep: list[str]
         F.lit(seed).alias("seed"), x["start"].alias("start"), x["end"].alias("end"))), lambda x: x["label"] != "")
     known = F.concat(*[F.col(f"_{kind}") for kind in FORMS])
     other = F.filter("_other", lambda x: ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    rows = written(rows.select(*keep, base.alias("base_spans"), F.concat(
+    rows = written(rows.select("_kept", base.alias("base_spans"), F.concat(
         labelled(known, 1), labelled(other, 0)).alias("_labelled"), F.monotonically_increasing_id().alias("_row")),
         "personal-data")
 
@@ -140,10 +140,10 @@ def find_personal_data(documents: DataFrame, text: str = "text", keep: list[str]
     new = F.struct("start", F.lit(len(FORMS)).alias("kind"), "end")
     more = found.where("seed = 0").join(labels.select("label"), "label").groupBy("_row").agg(
         F.collect_set(new).alias("_new"))
-    joined = some.join(more, "_row", "left").select(*keep, "base_spans", F.array_sort(F.concat(
+    joined = some.join(more, "_row", "left").select("_kept.*", "base_spans", F.array_sort(F.concat(
         "base_spans", F.coalesce("_new", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
     return rows.where(F.size("_labelled") == 0).select(
-        *keep, "base_spans", F.col("base_spans").alias("spans")).unionAll(joined)
+        "_kept.*", "base_spans", F.col("base_spans").alias("spans")).unionAll(joined)
 
 
 def spans_text(spans: Column) -> Column:

@@ -28,9 +28,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.llm.fm_index import WordIndex
-from cartwheel.llm.text import WordHashes
+from cartwheel.llm.text import WordHashes, carried
 
 GRAM = 5
 LAST = 2**63 - 1
@@ -201,7 +202,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     letters = documents.agg(F.sum(F.length(text))).first()[0] or 0
     buckets = max(parts, -(-letters // bucket_size))
-    rows = documents.select(*keep, F.col(key).cast("bigint").alias("_key"), F.col(text).alias("_text"))
+    rows = documents.select(carried(keep), F.col(key).cast("bigint").alias("_key"), F.col(text).alias("_text"))
     rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("_key", F.length("_text")), F.lit(buckets)).cast("int"))
     texts = rows.groupBy("_bucket")
 
@@ -254,8 +255,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             if removed[-1]:
                 raw = b"".join(word for word, out in zip(WORD.findall(raw), own.tolist()) if not out)
             kept.append(raw.decode())
-        return pa.table([*[table[c] for c in keep], pa.array(kept, pa.string()), pa.array(counts, pa.int64()),
-                         pa.array(removed, pa.int64())], names=[*keep, *new])
+        return pa.table([table["_kept"], pa.array(kept, pa.string()), pa.array(counts, pa.int64()),
+                         pa.array(removed, pa.int64())], names=["_kept", *new])
 
     tags = texts.applyInArrow(send_tags, "bucket int, shard int, tags binary, often binary")
     shared = tags.groupBy("shard").applyInArrow(answer_tags, "bucket int, shard int, tags binary")
@@ -263,6 +264,6 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         send_segments, "bucket int, shard int, content binary, windows binary, owner binary, words binary")
     answers = segments.groupBy("shard").applyInArrow(
         lambda table: search_shard(table, width), "bucket int, content binary, windows binary, owners binary")
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*keep).schema)
-    return texts.cogroup(answers.groupBy("bucket")).applyInArrow(
-        cut, f"{kinds}{', ' * bool(keep)}kept_text string, n_words bigint, n_removed bigint")
+    schema = T.StructType([rows.schema["_kept"], T.StructField("kept_text", T.StringType()),
+                           T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    return texts.cogroup(answers.groupBy("bucket")).applyInArrow(cut, schema).select("_kept.*", *new)

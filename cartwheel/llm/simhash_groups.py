@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected
-from cartwheel.llm.text import written
+from cartwheel.llm.text import carried, written
 
 BITS = 64
 
@@ -181,7 +181,7 @@ def simhash_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     new = ["fingerprint", "component_id", "leads"]
     keep = [c for c in (keep or [key]) if c not in new]
-    rows = written(documents.select(*keep, F.col(key).alias("_key"), F.arrow_udf(prints, "bigint")(text).alias("fp"),
+    rows = written(documents.select(carried(keep), F.col(key).alias("_key"), F.arrow_udf(prints, "bigint")(text).alias("fp"),
                                     F.monotonically_increasing_id().alias("_row")), "simhash")
     order = F.struct(F.col("_key").isNull().alias("none"), F.col("_key").alias("key"), F.col("_row").alias("row"))
     distinct = rows.groupBy("fp").agg(F.min(order).alias("least"))
@@ -193,5 +193,5 @@ def simhash_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     named = distinct.join(group, "fp", "left").select("fp", F.coalesce("group_least", "least").alias("_least"))
     named = written(named, "simhash")  # a shuffle of its own lets Spark split the join of a text that many rows share
     return rows.join(named, "fp").select(
-        *keep, F.col("fp").alias("fingerprint"), F.col("_least.key").alias("component_id"),
+        "_kept.*", F.col("fp").alias("fingerprint"), F.col("_least.key").alias("component_id"),
         (F.col("_row") == F.col("_least.row")).alias("leads"))

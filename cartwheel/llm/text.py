@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import table_path
@@ -25,6 +26,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def carried(names: list[str]) -> Column:
+    """Columns that an operator hands on unseen, as one struct, so that their names cannot meet its own."""
+    return F.struct(*[F.col(f"`{name}`") for name in names]).alias("_kept")
+
+
 class WordHashes(dict):
     """XXH64 of words, remembered per task; emptied when ``limit`` distinct words are held."""
 

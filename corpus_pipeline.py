@@ -27,12 +27,12 @@ def with_text(docs: DataFrame, like: DataFrame, text: str | Column) -> DataFrame
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier, fitted to the labels, rejects."""
-    measured = written(docs.withColumn("_statistics", discriminant.text_statistics("text")), "pipeline-quality")
-    labelled = discriminant.with_labels(measured.select("doc_id", "_statistics").where(~held_out(F.col("doc_id"))),
+    measured = written(docs.select("doc_id", discriminant.text_statistics("text").alias("statistics")),
+                       "pipeline-quality")
+    labelled = discriminant.with_labels(measured.where(~held_out(F.col("doc_id"))),
                                         read_table(spark, sf_dir, "labels"), "doc_id", "quality")
-    model = discriminant.fit(labelled, "_statistics", "_label")
-    scored = measured.withColumn("_score", discriminant.score("_statistics", model))
-    return scored.where(F.col("_score") >= QUALITY_CUTOFF).select(*docs.columns)
+    model = discriminant.fit(labelled, "statistics", "_label")
+    return docs.where(discriminant.score(discriminant.text_statistics("text"), model) >= QUALITY_CUTOFF)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
