@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a timestamp, rounded down."""
-    return F.unix_seconds(ts)
-
-
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, each side first cut to its whole second.
 
@@ -28,14 +23,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
-
-
-def utc_minute_start(ts: Column) -> Column:
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)
-
-
 def utc_timestamp(value: str | dt.datetime) -> Column:
     """A timestamp literal read as UTC: ``'2026-12-01 00:00:00'`` or a datetime."""
     if isinstance(value, str):
@@ -50,3 +37,14 @@ def utc_date_literal(value: str | dt.date) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.date_from_unix_date(F.lit((value - dt.date(1970, 1, 1)).days))
+
+
+def on_utc_days(ts: Column, first: str | dt.date, end: str | dt.date | None = None) -> Column:
+    """Whether a timestamp falls on the UTC date ``first``, or on one from it up to before ``end``.
+
+    The column itself is compared with two bounds, so the filter reaches a Parquet scan.
+    """
+    first, end = (dt.date.fromisoformat(d) if isinstance(d, str) else d for d in (first, end))
+    end = end or first + dt.timedelta(days=1)
+    start, stop = (utc_timestamp(dt.datetime(d.year, d.month, d.day)) for d in (first, end))
+    return (ts >= start) & (ts < stop)

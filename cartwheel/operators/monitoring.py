@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions import json as js
 from cartwheel.operators.cumulative import exact_percentiles, running_totals
 
 SERIES = ["instance", "method", "path", "status"]
@@ -85,7 +86,7 @@ def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def invalid_json(col: Column) -> Column:
     """True for non-NULL text that is not valid JSON."""
-    return col.isNotNull() & F.try_parse_json(col).isNull()
+    return col.isNotNull() & js.parse(col).isNull()
 
 
 def _unpivot(counts: DataFrame, table: str, checks: list[str]) -> DataFrame:
@@ -111,7 +112,7 @@ def _unknown_ids(events: DataFrame, dim: DataFrame, key: str, name: str) -> Data
 
 def data_quality_report(interactions: DataFrame, products: DataFrame, users: DataFrame,
                         max_text: int = 255) -> DataFrame:
-    """Violation counts of the warehouse rules, one row per table and check."""
+    """Violation counts of the warehouse rules, one row per table (under its own name) and check."""
     def too_long(c: str) -> Column:
         return F.coalesce(F.length(c) > max_text, F.lit(False))
 

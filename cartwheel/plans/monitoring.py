@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.time import utc_date, utc_date_literal
+from cartwheel.functions.time import on_utc_days
 from cartwheel.operators import monitoring as mon
 from cartwheel.plans.evaluation import MODEL_QUALITY_TREND_SQL, model_quality_trend
 from cartwheel.sources.tables import read_table
@@ -64,8 +64,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _period(ts: F.Column, start: str, end: str) -> F.Column:
-    day = utc_date(ts)
-    return (day >= utc_date_literal(start)) & (day < utc_date_literal(end))
+    return on_utc_days(ts, start, end)
 
 
 def _drift_rows(df: DataFrame, ts: str, value: str, periods: tuple, table: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.time import utc_date, utc_date_literal, utc_timestamp
+from cartwheel.functions.time import on_utc_days, utc_timestamp
 from cartwheel.operators import model as fm
 from cartwheel.operators import requests as req
 from cartwheel.operators import serving as srv
@@ -52,7 +52,7 @@ def failed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _served_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     log = read_table(spark, data_dir, "prediction_log")
-    return (log.where(utc_date(F.col("served_at")) == utc_date_literal(day))
+    return (log.where(on_utc_days(F.col("served_at"), day))
             .dropDuplicates(["request_id"]))
 
 

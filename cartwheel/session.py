@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app: str = "cartwheel",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -45,12 +46,13 @@ def work_root(spark: SparkSession) -> str:
     local, a new temporary folder is made and registered; on a cluster an
     unset setting is an error, because executors need a shared path.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_ROOT_CONF, None)
-    if root:
-        return root.rstrip("/")
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not root and (not master.startswith("local") or master.startswith("local-cluster")):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
+    root = root or spark.conf.get(LOCAL_ROOT_CONF, None)
+    if root:
+        return root.rstrip("/")
     root = tempfile.mkdtemp(prefix="cartwheel-")
     spark.conf.set(LOCAL_ROOT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
