@@ -18,16 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.sources.lake import stored
+
 
 def running_totals(df: DataFrame, keys: list[str], order: str, measures: list[str],
-                   descending: bool = False, buckets: int = 64) -> DataFrame:
+                   descending: bool = False, buckets: int | None = None) -> DataFrame:
     """Add ``<m>_before`` and ``<m>_through`` for every measure ``m``.
 
     ``df`` has one row per distinct ``(keys, order)`` with numeric measures.
     ``<m>_before`` sums ``m`` over the rows of the same key group strictly
     before this one in ``order`` (descending if asked); ``<m>_through`` adds
-    the row itself. ``order`` must be numeric and non-NULL.
+    the row itself. ``order`` must be numeric and non-NULL. By default there
+    are as many ``buckets`` as shuffle partitions, from 64 to 2,000.
     """
+    if buckets is None:
+        buckets = min(2_000, max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     if not keys:
         return _running_totals_whole(df, order, measures, descending, buckets)
     sort_value: Column = -F.col(order) if descending else F.col(order)
@@ -100,6 +105,22 @@ def ordinal(df: DataFrame, keys: list[str], major: str, minor: list[str], descen
             .drop("_before"))
 
 
+def numbered(df: DataFrame, keys: list[str], order: list[Column | str], name: str = "ordinal") -> DataFrame:
+    """0-based position of each row within its key group, ordered by ``order``.
+
+    The rows are dealt to partitions by ranges of (keys, order) and written
+    once; each is numbered inside its partition and moved on by the rows of its
+    group in earlier ones, so ties of any size are shared among tasks.
+    """
+    ranged = stored(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()), "numbered")
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*keys, "_part").orderBy(*order)
+    return (ranged.withColumn(name, F.row_number().over(inside) - 1).join(offsets, [*keys, "_part"])
+            .withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before"))
+
+
 def _running_totals_whole(df: DataFrame, order: str, measures: list[str], descending: bool,
                           buckets: int) -> DataFrame:
     """:func:`running_totals` over the whole frame.

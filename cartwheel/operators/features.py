@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import json as js
 from cartwheel.functions.time import elapsed_seconds
+from cartwheel.sources.lake import stored
 
 VIEW = "view"
 PURCHASE = "purchase"
@@ -164,7 +165,7 @@ def user_product_features(interactions: DataFrame, products: DataFrame) -> DataF
     The category counts are the user's counts for the product's own category,
     so every row stays at the pair grain (no per-user cross product).
     """
-    pairs = pair_measures(interactions)
+    pairs = stored(pair_measures(interactions), "pair_measures")
     return attach_pair_context(pairs, interactions, products, pairs).select(
         *PAIR, "category", "view_count", "purchase_count", "avg_time_spent_sec",
         "category_view_count", "category_purchase_count", "last_interaction_time")
@@ -210,19 +211,35 @@ def user_features_wide(pairs: DataFrame, category_views: DataFrame, category_pur
                        last_interaction: DataFrame) -> DataFrame:
     """The per-user wide join of the daily feature job.
 
-    Full outer joins on ``user_id`` alone: a user gets pairs x viewed
-    categories x bought categories rows (each factor at least 1). The two
-    category columns are renamed so the frame can be written.
+    A full outer join on ``user_id`` alone: a user gets pairs x viewed
+    categories x bought categories rows (each factor at least 1), and a row
+    without a user stays by itself. The categories of a user, no more than the
+    catalog has, are gathered in one row first; pairs take that row by a left
+    join, which Spark can split for a user with very many pairs.
     """
-    views = category_views.withColumnRenamed("category", "view_category")
-    purchases = category_purchases.withColumnRenamed("category", "purchase_category")
+    lists = {
+        "_views": category_views.select("user_id", F.struct(
+            F.col("category").alias("view_category"), "category_view_count").alias("_c")),
+        "_purchases": category_purchases.select("user_id", F.struct(
+            F.col("category").alias("purchase_category"), "category_purchase_count").alias("_c")),
+    }
+    known = F.col("user_id").isNotNull()
+    context = last_interaction.where(known)
+    for name, rows in lists.items():
+        context = context.join(rows.where(known).groupBy("user_id").agg(F.collect_list("_c").alias(name)), "user_id", "full")
+
+    alone = pairs.join(context, "user_id", "left")
+    without_pairs = context.join(pairs.where(known).select("user_id").distinct(), "user_id", "left_anti")
+    every = alone.unionByName(without_pairs, allowMissingColumns=True)
+    for name, rows in lists.items():  # rows of no user, each with its own category only
+        nobody = rows.where(~known).select("user_id", F.array("_c").alias(name))
+        every = every.unionByName(nobody, allowMissingColumns=True)
+    every = every.unionByName(last_interaction.where(~known), allowMissingColumns=True)
     return (
-        pairs.join(views, "user_id", "full")
-        .join(purchases, "user_id", "full")
-        .join(last_interaction, "user_id", "full")
+        every.select("*", F.explode_outer("_views").alias("_v")).select("*", F.explode_outer("_purchases").alias("_p"))
         .select("user_id", "product_id", "view_count", "purchase_count", "avg_time_spent_sec",
-                "view_category", "category_view_count", "purchase_category",
-                "category_purchase_count", "last_interaction_time")
+                "_v.view_category", "_v.category_view_count", "_p.purchase_category",
+                "_p.category_purchase_count", "last_interaction_time")
     )
 
 

@@ -31,14 +31,21 @@ def counter_increases(samples: DataFrame, series: list[str] = SERIES) -> DataFra
     """Increase of each sample over the previous sample of its series.
 
     Identical repeated samples count once and NaN samples are skipped. The
-    first sample of a series has no increase.
+    first sample of a series has no increase. A series is handled hour by
+    hour, and each hour takes over the last sample of the one before.
     """
-    clean = samples.where(~F.isnan("value")).dropDuplicates([*series, "ts", "value"])
-    prev = F.lag("value").over(Window.partitionBy(*series).orderBy("ts"))
-    return (clean.withColumn("_prev", prev).where(F.col("_prev").isNotNull())
+    hour = F.floor(F.unix_seconds("ts") / 3600).alias("_hour")
+    clean = samples.where(~F.isnan("value")).dropDuplicates([*series, "ts", "value"]).select("*", hour)
+    lasts = clean.groupBy(*series, "_hour").agg(F.max_by("value", F.struct("ts", "value")).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*series).orderBy("_hour")).alias("_carried")
+    carried = lasts.select(*[F.col(c).alias(f"_k_{c}") for c in [*series, "_hour"]], before)
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in [*series, "_hour"]]
+    prev = F.lag("value").over(Window.partitionBy(*series, "_hour").orderBy("ts", "value"))
+    return (clean.withColumn("_prev", prev).join(carried, same, "left")
+            .withColumn("_prev", F.coalesce("_prev", "_carried")).where(F.col("_prev").isNotNull())
             .withColumn("increase", F.when(F.col("value") < F.col("_prev"), F.col("value"))
                         .otherwise(F.col("value") - F.col("_prev")))
-            .drop("_prev"))
+            .select(*samples.columns, "increase"))
 
 
 def counter_rate(samples: DataFrame, window_seconds: int = 60, series: list[str] = SERIES) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.time import utc_timestamp
 from cartwheel.operators import features as feat
-from cartwheel.operators.cumulative import ordinal
+from cartwheel.operators.cumulative import numbered, ordinal
 
 CATEGORICALS = ["user_id", "product_id", "category"]
 MEASURES = ["view_count", "purchase_count", "avg_time_spent_sec", "category_view_count", "category_purchase_count"]
@@ -50,7 +50,7 @@ def fit_vocabulary(train: DataFrame, columns: list[str] = CATEGORICALS) -> DataF
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("_v")).select("_v.*").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = ordinal(counts, ["column_name"], "n", ["value"], descending=True, name="index")
+    ranked = numbered(counts, ["column_name"], [F.desc("n"), "value"], name="index")
     sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("n_labels"))
     return (ranked.join(sizes, "column_name")
             .select("column_name", "value", F.col("index").cast("int").alias("index"), "n_labels"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.session import run_folder
+
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                     **options) -> None:
@@ -20,6 +22,13 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by
     writer.save(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a folder of its own and read back, for steps that use it more than once."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Replace only the partitions that ``df`` has rows for; others are untouched."""
     (df.write.mode("overwrite").format(fmt)
