@@ -57,6 +57,17 @@ def vocabulary(text: str) -> ByteVocabulary:
     return ByteVocabulary(text)
 
 
+class Places(dict):
+    """The number of every pre-token seen; new ones are noted in ``fresh``."""
+
+    fresh: list[bytes]
+
+    def __missing__(self, token: str) -> int:
+        place = self[token] = len(self)
+        self.fresh.append(token.encode())
+        return place
+
+
 class PairIndexEncoder:
     """Encodes texts; remembers the ids of up to ``limit`` distinct pre-tokens between batches."""
 
@@ -72,7 +83,7 @@ class PairIndexEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {token: k for k, token in enumerate(self.words.added)}
+        self.place = Places({token: k for k, token in enumerate(self.words.added)})
         self.ids = np.array([*self.words.added.values()], np.int64)
         self.starts = np.arange(len(self.place) + 1)
 
@@ -136,27 +147,23 @@ class PairIndexEncoder:
         """Ids of all texts in a row, and the place where each text's ids begin (one more than texts)."""
         if len(self.place) > self.limit:
             self.forget()
-        known, fresh, texts_places = len(self.place), [], []
-        place = self.place
+        place, places = self.place, []
+        place.fresh = []
         for text in texts:
             tokens = []
             for k, part in enumerate(self.split.split(text) if self.split else [text]):
                 tokens += [part] if k % 2 else self.cut.findall(part)
-            for token in tokens:
-                if token not in place:
-                    place[token] = known + len(fresh)
-                    fresh.append(token.encode())
-            texts_places.append(np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens)))
-        if fresh:
-            ids, counts = self.merge(fresh)
+            places.append(np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens)))
+        if place.fresh:
+            ids, counts = self.merge(place.fresh)
             self.ids = np.concatenate((self.ids, ids))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
-        every = np.concatenate([np.array([], np.int64), *texts_places])
+        every = np.concatenate([np.array([], np.int64), *places])
         sizes = self.starts[every + 1] - self.starts[every]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.starts[every] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
         token_ends = np.concatenate(([0], ends))
-        return ids, token_ends[np.concatenate(([0], np.cumsum([len(x) for x in texts_places]))).astype(np.int64)]
+        return ids, token_ends[np.concatenate(([0], np.cumsum([len(x) for x in places]))).astype(np.int64)]
 
 
 def slices(batch: pa.Array, letters: int = 4_000_000) -> Iterator[list[str]]:
