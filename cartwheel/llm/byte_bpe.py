@@ -166,7 +166,7 @@ class PairIndexEncoder:
         return ids, token_ends[np.concatenate(([0], np.cumsum([len(x) for x in places]))).astype(np.int64)]
 
 
-def slices(batch: pa.Array, letters: int = 4_000_000) -> Iterator[list[str]]:
+def slices(batch: pa.Array, letters: int = 8_000_000) -> Iterator[list[str]]:
     """The texts of a batch in groups of about ``letters`` characters; NULL counts as empty."""
     group, held = [], 0
     for text in batch:
