@@ -19,13 +19,16 @@ from cartwheel.sources import messages as msg
 def test_warehouse_load_replaces_only_its_date(spark, sf_small):
     table = os.path.join(tempfile.mkdtemp(prefix="cartwheel-wh-"), "warehouse")
     events = scan_interactions(spark, sf_small)
-    warehouse.load_date(events, table, "2026-11-22")
-    before = spark_rows(warehouse.read_date(spark, table, "2026-11-22"))
+    warehouse.load_date(events, table, "2026-11-20")
+    before = spark_rows(warehouse.read_date(spark, table, "2026-11-20"))
     for _ in range(2):
-        warehouse.load_date(events, table, "2026-11-23")
-    assert spark_rows(warehouse.read_date(spark, table, "2026-11-22")) == before
-    once = spark_rows(warehouse.rows_for_date(events, "2026-11-23"))
-    assert spark_rows(warehouse.read_date(spark, table, "2026-11-23")) == once
+        warehouse.load_date(events, table, "2026-11-21")
+    assert before and spark_rows(warehouse.read_date(spark, table, "2026-11-20")) == before
+    once = spark_rows(warehouse.rows_for_date(events, "2026-11-21"))
+    assert once and spark_rows(warehouse.read_date(spark, table, "2026-11-21")) == once
+    warehouse.load_date(events.limit(0), table, "2026-11-21")
+    assert warehouse.read_date(spark, table, "2026-11-21").count() == 0
+    assert spark_rows(warehouse.read_date(spark, table, "2026-11-20")) == before
 
 
 def test_daily_refresh_retry_is_harmless(spark, sf_small):
