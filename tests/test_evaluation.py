@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
@@ -80,8 +81,14 @@ def test_evaluation_jobs_match_sql(spark, sf_mid, name):
     assert_same(getattr(jobs, name)(spark, sf_mid), sf_mid, getattr(jobs, f"{name.upper()}_SQL"))
 
 
-def test_bucketed_area_within_its_error_bound(spark, sf_mid):
-    exact = {r.model_version: r.roc_auc for r in jobs.roc_auc(spark, sf_mid).collect()}
-    approx = {r.model_version: r.bucketed_auc for r in jobs.bucketed_auc(spark, sf_mid).collect()}
-    for version, value in exact.items():
-        assert abs(approx[version] - value) <= 0.5
+def test_bucketed_area_within_its_error_bound(spark):
+    """Off by no more than half the share of (positive, negative) pairs that fall in one bucket with unequal scores."""
+    rng = random.Random(31)
+    rows = [("v", round(min(1.0, max(0.0, rng.gauss(0.5 + 0.1 * label, 0.05))), 4), label) for label in [0, 1] * 300]
+    scored = spark.createDataFrame(rows, "version string, score double, label int")
+    exact = ev.roc_auc(scored, ["version"]).first().roc_auc
+    for thresholds in (200, 12):
+        bucket = lambda s: max(1, math.ceil(s * (thresholds - 1)))
+        pairs = [(p, n) for _, p, a in rows if a for _, n, b in rows if not b]
+        shared = sum(bucket(p) == bucket(n) and p != n for p, n in pairs) / len(pairs)
+        assert abs(ev.bucketed_auc(scored, ["version"], thresholds).first().bucketed_auc - exact) <= shared / 2 + 1e-12

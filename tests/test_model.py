@@ -6,8 +6,10 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.operators import model as fm
+from cartwheel.operators import prepare as prep
 from cartwheel.operators import training as tr
 from cartwheel.plans import model_training as mt
 
@@ -113,3 +115,34 @@ def test_learns_a_planted_signal_and_reloads(spark):
     loaded, _ = mt.load_model(spark, f"{folder}/model")
     again = mt._metrics(mt.score_split(prepared, loaded, "test"))[2]
     assert again == pytest.approx(history[-1]["val_auc"], abs=1e-6)
+
+
+def test_scores_stay_below_one_and_above_zero():
+    scores = fm.sigmoid(np.array([-1000.0, 0.0, 40.0, 1000.0]))
+    assert (scores > 0).all() and (scores < 1).all()
+
+
+def test_each_shard_trains_in_a_task_of_its_own(spark):
+    rows = spark.range(400).selectExpr("cast(id % 4 as int) AS shard", "id")
+    dealt = rows.repartitionById(4, F.col("shard")).groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("shard"))
+    assert sorted(r[1] for r in dealt.collect()) == [[0], [1], [2], [3]]
+
+
+def test_vocabulary_and_batches_by_hand(spark):
+    """Indices by falling count, ties by text; batches of a fixed size within each shard."""
+    rows = [(10, 1, "b"), (10, 2, "a"), (9, 2, None), (10, 3, "a"), (9, 4, "c")]
+    frame = spark.createDataFrame(rows, "user_id long, product_id long, category string")
+    vocab = prep.fit_vocabulary(frame)
+    index = {(r.column_name, r.value): (r["index"], r.n_labels) for r in vocab.collect()}
+    assert index == {("user_id", "10"): (0, 2), ("user_id", "9"): (1, 2), ("product_id", "2"): (0, 4),
+                     ("product_id", "1"): (1, 4), ("product_id", "3"): (2, 4), ("product_id", "4"): (3, 4),
+                     ("category", "a"): (0, 3), ("category", "b"): (1, 3), ("category", "c"): (2, 3)}
+    unseen = spark.createDataFrame([(9, 99, None)], frame.schema)
+    assert tuple(prep.attach_indices(unseen, vocab).first()[c] for c in prep.INDEX_COLUMNS) == (1, 4, 3)
+
+    examples = spark.range(103).selectExpr("'train' AS split", "id AS user_id", "id % 7 AS product_id")
+    sizes = prep.training_batches(examples, batch_size=10, shards=3).groupBy("shard", "batch").count().collect()
+    assert sum(r["count"] for r in sizes) == 103
+    for shard in range(3):
+        own = {r.batch: r["count"] for r in sizes if r.shard == shard}
+        assert sorted(own) == list(range(len(own))) and all(own[b] == 10 for b in own if b < len(own) - 1)
