@@ -47,6 +47,9 @@ class ByteVocabulary:
             self.pieces[k] = token
         for token, k in self.added.items():
             self.pieces[k] = token.encode()
+        self.bytes = np.frombuffer(b"".join(self.pieces), np.uint8)
+        self.sizes = np.array([len(piece) for piece in self.pieces])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"]]
         self.left, self.right, self.made = np.array(
             [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges], np.int64).reshape(-1, 3).T
@@ -57,6 +60,12 @@ def vocabulary(text: str) -> ByteVocabulary:
     return ByteVocabulary(text)
 
 
+def runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` with the given starts and sizes, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class Places(dict):
     """The number of every pre-token seen; new ones are noted in ``fresh``."""
 
@@ -84,7 +93,7 @@ class PairIndexEncoder:
 
     def forget(self) -> None:
         self.place = Places({token: k for k, token in enumerate(self.words.added)})
-        self.ids = np.array([*self.words.added.values()], np.int64)
+        self.ids = np.array([*self.words.added.values()], np.int32)
         self.starts = np.arange(len(self.place) + 1)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -156,17 +165,14 @@ class PairIndexEncoder:
             places.append(np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens)))
         if place.fresh:
             ids, counts = self.merge(place.fresh)
-            self.ids = np.concatenate((self.ids, ids))
+            self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
-        every = np.concatenate([np.array([], np.int64), *places])
-        sizes = self.starts[every + 1] - self.starts[every]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[every] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        token_ends = np.concatenate(([0], ends))
-        return ids, token_ends[np.concatenate(([0], np.cumsum([len(x) for x in places]))).astype(np.int64)]
+        ids = [runs(self.ids, self.starts[at], self.starts[at + 1] - self.starts[at]) for at in places]
+        ends = np.cumsum([0, *map(len, ids)])
+        return np.concatenate([np.zeros(0, np.int32), *ids]), ends
 
 
-def slices(batch: pa.Array, letters: int = 8_000_000) -> Iterator[list[str]]:
+def slices(batch: pa.Array, letters: int = 4_000_000) -> Iterator[list[str]]:
     """The texts of a batch in groups of about ``letters`` characters; NULL counts as empty."""
     group, held = [], 0
     for text in batch:
@@ -200,9 +206,13 @@ def encode(text: str | Column, tokenizer: str) -> Column:
 def decode(ids: str | Column, tokenizer: str) -> Column:
     """Text of an array of token ids; bytes that are no UTF-8 become U+FFFD, and NULL stays NULL."""
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = vocabulary(tokenizer).pieces.__getitem__
+        words = vocabulary(tokenizer)
         for batch in batches:
-            yield pa.array([None if row.as_py() is None else b"".join(map(piece, row.values.to_numpy().tolist()))
-                            .decode("utf-8", "replace") for row in batch], pa.string())
+            found = []
+            for row in batch:
+                ids = row.values.to_numpy() if row.is_valid else None
+                found.append(None if ids is None else runs(words.bytes, words.starts[ids], words.sizes[ids]).tobytes()
+                             .decode("utf-8", "replace"))
+            yield pa.array(found, pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
