@@ -80,7 +80,7 @@ class Places(dict):
 class PairIndexEncoder:
     """Encodes texts; remembers the ids of up to ``limit`` distinct pre-tokens between batches."""
 
-    def __init__(self, words: ByteVocabulary, limit: int = 500_000):
+    def __init__(self, words: ByteVocabulary, limit: int = 300_000):
         self.words, self.limit = words, limit
         self.size = len(words.pieces)
         keys = words.left * self.size + words.right
