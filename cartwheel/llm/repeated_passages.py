@@ -134,7 +134,7 @@ def answer_tags(table: pa.Table) -> pa.Table:
 def search_shard(table: pa.Table, width: int) -> pa.Table:
     """In a shard: index all distinct segments, and tell each bucket the windows that a smaller key has too."""
     content, windows = joined(table, "content", "<u8"), joined(table, "windows", "u1").astype(np.int64)
-    owner, words = joined(table, "owner", "<i8"), joined(table, "words", "<u4")
+    owner, words = joined(table, "owner", "<i8"), joined(table, "words", "<u8")
     _, first, member = least_by(content, owner)
     sizes = windows + width - 1
     begins = np.cumsum(sizes) - sizes
@@ -233,7 +233,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         sizes = found.windows[some] + width - 1
         ends = np.cumsum(sizes)
         words = found.words[np.repeat(found.start[some] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
-        words, cuts = words.astype("<u4"), np.concatenate(([0], ends))
+        cuts = np.concatenate(([0], ends))
         out = [(shard, found.content[some[s]].tobytes(), found.windows[some[s]].astype("u1").tobytes(),
                 keys[found.document[some[s]]].tobytes(), words[cuts[s.start] : cuts[s.stop]].tobytes())
                for shard, s in by_shard(routes[some])]

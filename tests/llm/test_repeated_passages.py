@@ -50,6 +50,14 @@ def test_shared_passages_of_all_lengths(spark):
     check(frame, width=10)
 
 
+def test_words_that_share_half_a_hash_differ(spark):
+    """The XXH64 hashes of the two words end in the same 32 bits."""
+    one, other = "n13962", "n46450"
+    rows = [(2 * k + i, f"{sentence(k, 12)} {word} {sentence(100 + k, 12)}")
+            for k in range(20) for i, word in enumerate((one, other))]
+    check(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_untouched_texts_stay_as_they_are(spark):
     text = "  two  spaces\n\nand lines  "
     assert remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().kept_text == text
