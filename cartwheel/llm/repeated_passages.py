@@ -15,7 +15,10 @@ equal anchors and meet in the same shard.
 3. The answers return to the buckets, where the covered words are removed.
 
 Messages are packed per bucket and shard, so a passage in a third of all
-documents costs a shard one entry per bucket. Texts are shuffled once; the three
+documents costs a shard one entry per bucket. A template with words of its own in
+each document has a different segment in each, all with one anchor. The windows
+of such crowded anchors are therefore sent one by one, as hashes, to the shards
+that their whole content selects. Texts are shuffled once; the three
 steps read the same exchange.
 """
 
@@ -26,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +60,20 @@ class Segments:
     content: np.ndarray   # hash of all its words
 
 
+def content_hashes(words: np.ndarray, start: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Hash of each stretch of ``sizes`` words."""
+    powers, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(words) - 1, base, np.uint64)], dtype=np.uint64)
+                       for base in (BASE, pow(BASE, -1, 2**64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)))
+    return mixed((sums[start + sizes] - sums[start]) * inverse[start] + np.asarray(sizes).astype(np.uint64))
+
+
+def each_window(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """First word of every window of the segments."""
+    ends = np.cumsum(windows)
+    return np.repeat(start - (ends - windows), windows) + np.arange(int(windows.sum()))
+
+
 def find_segments(hashes: list[np.ndarray], width: int) -> Segments:
     words = np.concatenate([np.zeros(0, np.uint64), *hashes])
     sizes = np.array([len(h) for h in hashes], np.int64)
@@ -80,12 +98,7 @@ def find_segments(hashes: list[np.ndarray], width: int) -> Segments:
     start = np.flatnonzero(new & whole)
     stop = np.flatnonzero(np.r_[new[1:] | ~whole[1:], True] & whole)
     windows = stop - start + 1
-
-    powers, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(words) - 1, base, np.uint64)], dtype=np.uint64)
-                       for base in (BASE, pow(BASE, -1, 2**64)))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)))
-    part = (sums[start + windows + width - 1] - sums[start]) * inverse[start]
-    content = mixed(part + windows.astype(np.uint64))
+    content = content_hashes(words, start, windows + width - 1)
     return Segments(words, document[start], start, windows, mixed(grams[anchor[start]] + np.uint64(1)), content)
 
 
@@ -121,18 +134,105 @@ def by_shard(routes: np.ndarray) -> list[tuple[int, slice]]:
     return [(int(shard[s]), slice(s, e)) for s, e in zip(cuts, [*cuts[1:], len(shard)])]
 
 
-def answer_tags(table: pa.Table) -> pa.Table:
-    """In a shard: the tags that occur in several buckets, or in several documents of one, for each bucket."""
-    rows = [(np.frombuffer(t, "<u4"), np.frombuffer(o, bool)) for t, o in zip(
-        table["tags"].to_pylist(), table["often"].to_pylist())]
-    tags, counts = np.unique(np.concatenate([np.repeat(t, 1 + o) for t, o in rows]), return_counts=True)
-    tags = tags[counts > 1]
-    shared = [t[np.isin(t, tags, assume_unique=True)].tobytes() for t, _ in rows]
-    return pa.table({"bucket": table["bucket"], "shard": table["shard"], "tags": pa.array(shared, pa.binary())})
+def bucket_tags(bucket: int, texts: pa.Table, width: int, shards: int) -> pa.Table:
+    """For each shard: the bucket's tags, whether several documents have them, and their distinct segments (or 65535)."""
+    _, found = read_bucket(texts, width)
+    routes = route(found.anchor, shards)
+    order = np.lexsort((found.content, routes))
+    routes, document, content = routes[order], found.document[order], found.content[order]
+    first = np.r_[True, routes[1:] != routes[:-1]] if len(routes) else np.zeros(0, bool)
+    new = np.flatnonzero(first)
+    often = distinct = new
+    if len(new):
+        often = np.minimum.reduceat(document, new) != np.maximum.reduceat(document, new)
+        distinct = np.add.reduceat((first | np.r_[True, content[1:] != content[:-1]]).astype(np.int64), new)
+    routes, distinct = routes[new], np.minimum(distinct, 65535).astype("<u2")
+    out = [(shard, routes[s].astype("<u4").tobytes(), often[s].tobytes(), distinct[s].tobytes())
+           for shard, s in by_shard(routes)]
+    kinds = [pa.int32(), *[pa.binary()] * 3]
+    columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 4, kinds)]
+    return pa.table([pa.array([bucket] * len(out), pa.int32()), *columns],
+                    names=["bucket", "shard", "tags", "often", "distinct"])
+
+
+def answer_tags(table: pa.Table, crowd: int) -> pa.Table:
+    """In a shard: the tags that several documents have, for each bucket; apart, those of over ``crowd`` segments."""
+    tags = joined(table, "tags", "<u4")
+    _, place = np.unique(tags, return_inverse=True)
+    shared = np.bincount(place, 1 + joined(table, "often", "u1")) > 1
+    crowded = shared & (np.bincount(place, joined(table, "distinct", "<u2")) > crowd)
+    shared, crowded = (shared & ~crowded)[place], crowded[place]
+    ends = np.cumsum([0, *[len(t) // 4 for t in table["tags"].to_pylist()]]).tolist()
+    told = [[tags[s:e][some[s:e]].tobytes() for s, e in zip(ends, ends[1:])] for some in (shared, crowded)]
+    return pa.table({"bucket": table["bucket"], "shard": table["shard"], "tags": pa.array(told[0], pa.binary()),
+                     "crowded": pa.array(told[1], pa.binary())})
+
+
+def bucket_segments(bucket: int, texts: pa.Table, answers: pa.Table, width: int, shards: int) -> pa.Table:
+    """For each shard: the bucket's distinct segments with shared anchors, and single windows of crowded anchors.
+
+    Rows of single windows have no ``windows`` and no ``words``. A window goes
+    with its least and its greatest key, so that the answer reaches a bucket
+    that has it in several documents.
+    """
+    keys, found = read_bucket(texts, width)
+    routes = route(found.anchor, shards)
+    shared, crowded = (np.isin(routes, np.concatenate([np.zeros(0, np.uint64), *[
+        np.frombuffer(tags, "<u4").astype(np.uint64) | np.uint64(shard << 32)
+        for shard, tags in zip(answers["shard"].to_pylist(), answers[column].to_pylist())]]))
+        for column in ("tags", "crowded"))
+    some = np.flatnonzero(shared)
+    _, first, _ = least_by(found.content[some], keys[found.document[some]])
+    some = some[first]
+    some = some[np.argsort(routes[some], kind="stable")]
+    sizes = found.windows[some] + width - 1
+    words = found.words[each_window(found.start[some], sizes)]
+    cuts = np.concatenate(([0], np.cumsum(sizes)))
+    out = [(shard, found.content[some[s]].tobytes(), found.windows[some[s]].astype("u1").tobytes(),
+            keys[found.document[some[s]]].tobytes(), words[cuts[s.start] : cuts[s.stop]].tobytes())
+           for shard, s in by_shard(routes[some])]
+    if crowded.any():
+        count = found.windows[crowded]
+        content = content_hashes(found.words, each_window(found.start[crowded], count), width)
+        key = np.repeat(keys[found.document[crowded]], count)
+        least, greatest = least_by(content, key)[1], least_by(content, ~key)[1]
+        some = np.concatenate((least, greatest[key[greatest] > key[least]]))
+        some = some[np.argsort(route(content[some], shards), kind="stable")]
+        out += [(shard, content[some[s]].tobytes(), b"", key[some[s]].tobytes(), b"")
+                for shard, s in by_shard(route(content[some], shards))]
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 5, kinds)]
+    return pa.table([pa.array([bucket] * len(out), pa.int32()), *columns],
+                    names=["bucket", "shard", "content", "windows", "owner", "words"])
+
+
+def split_single(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Rows of segments, and rows of single windows."""
+    single = pc.equal(pc.binary_length(table["windows"]), 0)
+    return table.filter(pc.invert(single)), table.filter(single)
+
+
+def answer_shard(table: pa.Table, width: int) -> pa.Table:
+    """In a shard: tell each bucket the windows that a smaller key has too."""
+    segments, single = split_single(table)
+    answers = [search_shard(segments, width)] if segments.num_rows else []
+    return pa.concat_tables(answers + ([match_windows(single)] if single.num_rows else []))
+
+
+def match_windows(table: pa.Table) -> pa.Table:
+    """The answers for single windows, which are equal if their hashes are."""
+    content, owner = joined(table, "content", "<u8"), joined(table, "owner", "<i8")
+    _, first, member = least_by(content, owner)
+    best = owner[first][member]
+    ends = np.cumsum([0, *[len(x) // 8 for x in table["content"].to_pylist()]]).tolist()
+    told = [s + np.flatnonzero(best[s:e] < owner[s:e]) for s, e in zip(ends, ends[1:])]
+    return pa.table({"bucket": table["bucket"], "content": pa.array([content[t].tobytes() for t in told], pa.binary()),
+                     "windows": pa.array([b""] * len(told), pa.binary()),
+                     "owners": pa.array([best[t].tobytes() for t in told], pa.binary())})
 
 
 def search_shard(table: pa.Table, width: int) -> pa.Table:
-    """In a shard: index all distinct segments, and tell each bucket the windows that a smaller key has too."""
+    """The answers for segments: all distinct ones are indexed, and each is searched."""
     content, windows = joined(table, "content", "<u8"), joined(table, "windows", "u1").astype(np.int64)
     owner, words = joined(table, "owner", "<i8"), joined(table, "words", "<u8")
     _, first, member = least_by(content, owner)
@@ -169,7 +269,8 @@ def removed_words(texts: pa.Table, answers: pa.Table, width: int) -> np.ndarray:
     _, first, member = least_by(found.content, key)
     gone = np.repeat(key[first][member] < key, found.windows)
     ends = np.cumsum(found.windows)
-    window = np.repeat(found.start - (ends - found.windows), found.windows) + np.arange(len(gone))
+    window = each_window(found.start, found.windows)
+    answers, single = split_single(answers)
     content, owners = joined(answers, "content", "<u8"), joined(answers, "owners", "<i8")
     if len(content):
         counts = joined(answers, "windows", "u1").astype(np.int64)
@@ -180,6 +281,11 @@ def removed_words(texts: pa.Table, answers: pa.Table, width: int) -> np.ndarray:
         place = np.repeat(begins - (ends - found.windows), found.windows) + np.arange(len(gone))
         told = np.repeat(known, found.windows)
         gone[told] |= owners[place[told]] < np.repeat(key, found.windows)[told]
+    content, owners = joined(single, "content", "<u8"), joined(single, "owners", "<i8")
+    if len(content):
+        order, own = np.argsort(content), content_hashes(found.words, window, width)
+        at = order[np.minimum(np.searchsorted(content[order], own), len(content) - 1)]
+        gone |= (content[at] == own) & (owners[at] < np.repeat(key, found.windows))
     steps = np.zeros(len(found.words) + 1, np.int64)
     steps[window[gone]] += 1
     steps[window[gone] + width] -= 1  # windows have different starts
@@ -187,7 +293,7 @@ def removed_words(texts: pa.Table, answers: pa.Table, width: int) -> np.ndarray:
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 13,
-                   keep: list[str] | None = None, bucket_size: int = 8_000_000) -> DataFrame:
+                   keep: list[str] | None = None, bucket_size: int = 8_000_000, crowd: int = 4000) -> DataFrame:
     """The ``keep`` columns of every row (all others by default) with the text that is new in it.
 
     ``kept_text`` is the text without the removed words and the white space
@@ -195,7 +301,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     rows with equal keys do not remove each other's words, and a NULL key
     counts as larger than all others. NULL texts have no words and give an
     empty ``kept_text``. Input columns with the new names are replaced.
-    ``bucket_size`` is about how many characters are handled together.
+    ``bucket_size`` is about how many characters are handled together. Anchors
+    with more than ``crowd`` segments are spread over the shards.
     """
     new = ["kept_text", "n_words", "n_removed"]
     keep = [c for c in (documents.columns if keep is None else keep) if c not in (*new, text)]
@@ -206,42 +313,6 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("_key", F.length("_text")), F.lit(buckets)).cast("int"))
     texts = rows.groupBy("_bucket")
 
-    def send_tags(number: tuple, table: pa.Table) -> pa.Table:
-        _, found = read_bucket(table, width)
-        routes = route(found.anchor, buckets)
-        order = np.lexsort((found.document, routes))
-        routes, document = routes[order], found.document[order]
-        new = np.flatnonzero(np.r_[True, routes[1:] != routes[:-1]]) if len(routes) else np.zeros(0, np.int64)
-        last = np.append(new[1:], len(routes)) - 1 if len(new) else new
-        often, routes = document[new] != document[last], routes[new]
-        out = [(shard, routes[s].astype("<u4").tobytes(), often[s].tobytes()) for shard, s in by_shard(routes)]
-        kinds = [pa.int32(), pa.binary(), pa.binary()]
-        columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 3, kinds)]
-        return pa.table([pa.array([number[0].as_py()] * len(out), pa.int32()), *columns],
-                        names=["bucket", "shard", "tags", "often"])
-
-    def send_segments(number: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, found = read_bucket(table, width)
-        shared = np.concatenate([np.zeros(0, np.uint64), *[
-            np.frombuffer(tags, "<u4").astype(np.uint64) | np.uint64(shard << 32)
-            for shard, tags in zip(answers["shard"].to_pylist(), answers["tags"].to_pylist())]])
-        routes = route(found.anchor, buckets)
-        some = np.flatnonzero(np.isin(routes, shared))
-        _, first, _ = least_by(found.content[some], keys[found.document[some]])
-        some = some[first]
-        some = some[np.argsort(routes[some], kind="stable")]
-        sizes = found.windows[some] + width - 1
-        ends = np.cumsum(sizes)
-        words = found.words[np.repeat(found.start[some] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
-        cuts = np.concatenate(([0], ends))
-        out = [(shard, found.content[some[s]].tobytes(), found.windows[some[s]].astype("u1").tobytes(),
-                keys[found.document[some[s]]].tobytes(), words[cuts[s.start] : cuts[s.stop]].tobytes())
-               for shard, s in by_shard(routes[some])]
-        kinds = [pa.int32(), *[pa.binary()] * 4]
-        columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 5, kinds)]
-        return pa.table([pa.array([number[0].as_py()] * len(out), pa.int32()), *columns],
-                        names=["bucket", "shard", "content", "windows", "owner", "words"])
-
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         gone = removed_words(table, answers, width)
         kept, counts, removed, at = [], [], [], 0
@@ -258,12 +329,15 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         return pa.table([table["_kept"], pa.array(kept, pa.string()), pa.array(counts, pa.int64()),
                          pa.array(removed, pa.int64())], names=["_kept", *new])
 
-    tags = texts.applyInArrow(send_tags, "bucket int, shard int, tags binary, often binary")
-    shared = tags.groupBy("shard").applyInArrow(answer_tags, "bucket int, shard int, tags binary")
+    tags = texts.applyInArrow(lambda number, table: bucket_tags(number[0].as_py(), table, width, buckets),
+                              "bucket int, shard int, tags binary, often binary, distinct binary")
+    shared = tags.groupBy("shard").applyInArrow(
+        lambda table: answer_tags(table, crowd), "bucket int, shard int, tags binary, crowded binary")
     segments = texts.cogroup(shared.groupBy("bucket")).applyInArrow(
-        send_segments, "bucket int, shard int, content binary, windows binary, owner binary, words binary")
+        lambda number, table, answers: bucket_segments(number[0].as_py(), table, answers, width, buckets),
+        "bucket int, shard int, content binary, windows binary, owner binary, words binary")
     answers = segments.groupBy("shard").applyInArrow(
-        lambda table: search_shard(table, width), "bucket int, content binary, windows binary, owners binary")
+        lambda table: answer_shard(table, width), "bucket int, content binary, windows binary, owners binary")
     schema = T.StructType([rows.schema["_kept"], T.StructField("kept_text", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return texts.cogroup(answers.groupBy("bucket")).applyInArrow(cut, schema).select("_kept.*", *new)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from cartwheel.llm.fm_index import WordIndex
-from cartwheel.llm.repeated_passages import remove_repeats
+from cartwheel.llm.repeated_passages import answer_tags, bucket_segments, bucket_tags, remove_repeats
 from made_texts import sentence
 
 LAST = 2**63 - 1
@@ -29,8 +30,8 @@ def plain_removal(rows, width):
         yield key, len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode()
 
 
-def check(frame, width=13):
-    got = remove_repeats(frame, width=width, bucket_size=3000).collect()
+def check(frame, width=13, **options):
+    got = remove_repeats(frame, width=width, bucket_size=3000, **options).collect()
     mine = Counter((r.doc_id, r.n_words, r.n_removed, b" ".join(r.kept_text.encode().split()).decode()) for r in got)
     assert mine == Counter(plain_removal([(r.doc_id, r.text) for r in frame.select("doc_id", "text").collect()], width))
 
@@ -58,6 +59,27 @@ def test_words_that_share_half_a_hash_differ(spark):
     check(spark.createDataFrame(rows, "doc_id long, text string"))
 
 
+def template(k):
+    return f"{sentence(1, 20)} name{k} {sentence(2, 20)} {sentence(100 + k % 90, 15)}"
+
+
+def test_crowded_anchors_remove_the_same_words(spark):
+    frame = spark.createDataFrame([(k // 2 if k % 7 else None, template(k)) for k in range(200)], "doc_id long, text string")
+    check(frame, crowd=0)
+    check(frame, crowd=20)
+    check(frame, width=10, crowd=20)
+
+
+def test_a_template_is_spread_over_the_shards():
+    shards, texts = 16, pa.table({"_key": list(range(6000)), "_text": [template(k) for k in range(6000)]})
+    tags = bucket_tags(0, texts, 13, shards)
+    answers = pa.concat_tables([answer_tags(tags.slice(k, 1), 500) for k in range(tags.num_rows)])
+    sent = Counter()
+    for row in bucket_segments(0, texts, answers, 13, shards).to_pylist():
+        sent[row["shard"]] += len(row["content"]) + len(row["words"])
+    assert len(sent) == shards and max(sent.values()) < 2 * sum(sent.values()) / shards
+
+
 def test_untouched_texts_stay_as_they_are(spark):
     text = "  two  spaces\n\nand lines  "
     assert remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().kept_text == text
