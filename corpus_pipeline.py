@@ -54,8 +54,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places all tokens in sequences of at most 1024."""
-    return packing.pack(docs, tokenizer_file(), capacity=1024, end_id=2)
+    """Places all tokens in sequences of at most 1024; ``packing.sequences`` puts each one's pieces together."""
+    return packing.pack(docs, tokenizer_file(), capacity=1024, end_id=2, with_ids=True)
 
 
 STAGES = [
