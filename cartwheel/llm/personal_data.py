@@ -1,11 +1,13 @@
-"""Personal data in texts: exact patterns, and identifiers found by the labels before them.
+"""Personal data in texts: exact patterns, and identifiers found by the words around them.
 
 E-mail addresses, IP addresses, card and phone numbers have forms of their own.
-Account or customer numbers do not; what gives them away is the label in front
-("account no: 8841-AC"). The entities found by form are the seeds: their labels
-become patterns, patterns and the identifiers they introduce form a graph, and
-confidence passes along it for a few rounds. Labels that mostly introduce trusted
-identifiers then reveal those of no known form. All of it is DataFrame functions.
+Account or customer numbers do not; what gives them away is a label in front
+("account no: 8841-AC") or the plain words before or after ("call me on 8841-AC").
+The entities found by form are the seeds: their labels and neighbouring words
+become patterns, patterns and the identifiers beside them form a graph, and
+confidence passes along it for a few rounds. Patterns that mostly stand beside
+trusted identifiers then reveal those of no known form. All of it is DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ KINDS = [*FORMS, "identifier"]
 CANDIDATE = r"(?<![\w-])(?=(?:[\w-]*?[0-9]){3})[\w-]{6,}+"
 #: A label: one or two words, then a colon, an equals sign or a number sign, and perhaps a quote.
 LABEL = r"((?:[\p{L}.]+\x20)?[\p{L}.]+\x20?[:=#]+\x20?[\"']?)\z"
+#: One or two plain words right before, and right after. The space at the end or the start tells them apart.
+WORDS_BEFORE = r"((?:(?<![\p{L}\p{N}])\p{L}+\x20)?(?<![\p{L}\p{N}])\p{L}+\x20)\z"
+WORDS_AFTER = r"\A(\x20\p{L}+(?![\p{L}\p{N}])(?:\x20\p{L}+(?![\p{L}\p{N}]))?)"
 SPAN = "struct<start: int, kind: int, end: int>"
 
 
@@ -65,31 +70,32 @@ def of_kind(found: Column, kind: int) -> Column:
 
 
 def located(text: Column, form: str, hits: Column) -> Column:
-    """start, end, hit and the text before (up to 60 characters) of every match, in code points.
+    """start, end, hit and the text before and after (up to 60 characters each) of every match, in code points.
 
     Splitting at the same form gives the stretches between the matches, whose lengths add up to the places.
     """
     between = F.split(text, form, -1)
-    nothing = F.lit(None).cast("array<struct<start: int, end: int, hit: string, before: string>>")
-    empty = F.struct(F.lit(0).alias("at"), F.coalesce(nothing, F.array().cast(
-        "array<struct<start: int, end: int, hit: string, before: string>>")).alias("found"))
+    kind = "array<struct<start: int, end: int, hit: string, before: string, after: string>>"
+    empty = F.struct(F.lit(0).alias("at"), F.coalesce(F.lit(None).cast(kind), F.array().cast(kind)).alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
         one = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"),
-                       F.substring(pair["gap"], -60, 60).alias("before"))
+                       F.substring(pair["gap"], -60, 60).alias("before"), pair["after"].alias("after"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
     pairs = F.zip_with(F.slice(between, 1, F.size(hits)), hits, lambda gap, hit: F.struct(
         gap.alias("gap"), hit.alias("hit")))
+    pairs = F.zip_with(pairs, F.slice(between, 2, F.size(hits)), lambda pair, after: F.struct(
+        pair["gap"].alias("gap"), pair["hit"].alias("hit"), F.substring(after, 1, 60).alias("after")))
     return F.when(F.size(hits) > 0, F.aggregate(pairs, empty, add)["found"]).otherwise(empty["found"])
 
 
 def score_labels(edges: DataFrame, rounds: int, caution: float) -> DataFrame:
     """Confidence of every label, from a graph of (label, hit, seed) rows without repeats.
 
-    A label is worth the mean confidence of what it introduces, with
+    A label is worth the mean confidence of what stands beside it, with
     ``caution`` imagined worthless ones added; a hit is worth its best label,
     and a seed 1.
     """
@@ -110,8 +116,8 @@ def find_personal_data(documents: DataFrame, text: str = "text", keep: list[str]
 
     Both are arrays of (start, kind, end), sorted, in code points with the end
     exclusive; ``kind`` is a place in ``KINDS``. ``base_spans`` has the four
-    kinds of fixed form; ``spans`` adds identifiers whose label reached
-    ``confidence`` and introduced at least ``seeds`` different seeds. NULL and
+    kinds of fixed form; ``spans`` adds identifiers beside a label, or beside
+    words, that reached ``confidence`` and at least ``seeds`` different seeds. NULL and
     empty texts have none. Input columns of these two names are replaced.
     """
     keep = [c for c in (documents.columns if keep is None else keep) if c not in ("base_spans", "spans")]
@@ -124,9 +130,11 @@ def find_personal_data(documents: DataFrame, text: str = "text", keep: list[str]
         located(F.col("_text"), CANDIDATE, F.col("_other")).alias("_other"))
 
     base = F.array_sort(F.concat(*[of_kind(F.col(f"_{kind}"), k) for k, kind in enumerate(FORMS)]))
-    labelled = lambda hits, seed: F.filter(F.transform(hits, lambda x: F.struct(
-        F.lower(F.regexp_extract(x["before"], LABEL, 1)).alias("label"), x["hit"].alias("hit"),
+    beside = lambda hits, seed, side, form: F.filter(F.transform(hits, lambda x: F.struct(
+        F.lower(F.regexp_extract(x[side], form, 1)).alias("label"), x["hit"].alias("hit"),
         F.lit(seed).alias("seed"), x["start"].alias("start"), x["end"].alias("end"))), lambda x: x["label"] != "")
+    labelled = lambda hits, seed: F.concat(*[beside(hits, seed, side, form) for side, form in (
+        ("before", LABEL), ("before", WORDS_BEFORE), ("after", WORDS_AFTER))])
     known = F.concat(*[F.col(f"_{kind}") for kind in FORMS])
     other = F.filter("_other", lambda x: ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
     rows = written(rows.select("_kept", base.alias("base_spans"), F.concat(

@@ -54,6 +54,17 @@ def test_labels_reveal_identifiers(spark):
     assert [KINDS[s.kind] for r in found if r.doc_id == 5 for s in r.spans] == ["identifier"]
 
 
+def test_plain_words_reveal_identifiers(spark):
+    texts = [f"Please call me on +49 30 12345{k:02d}, thanks {k}" for k in range(5)]
+    texts += [f"Write, {'abcde'[k]}@made-up.example belongs to me" for k in range(5)]
+    texts += ["you can call me on KD-8841x7.", "So 8841-AC7 belongs to us", "it weighs 99887766 grams"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(rows).withColumn("clean", redact(F.col("text"), F.col("spans"))).collect()
+    clean = {r.doc_id: r.clean for r in found}
+    assert clean[10] == "you can call me on [IDENTIFIER]." and clean[11] == "So [IDENTIFIER] belongs to us"
+    assert clean[12] == texts[12]
+
+
 def test_overlapping_spans_are_redacted_once(spark):
     row = spark.createDataFrame([("x +1 4111111111111 y a@b.cc",)], "text string")
     found = find_personal_data(row).select(redact(F.col("text"), F.col("spans"))).first()[0]
