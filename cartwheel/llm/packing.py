@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.byte_bpe import PRE_TOKEN, vocabulary
+from cartwheel.llm.byte_bpe import PRE_TOKEN, PairIndexEncoder, vocabulary
 from cartwheel.llm.text import written
 
 PLAN = "length bigint, first_rank bigint, pieces bigint, rows bigint, sequence bigint, place bigint"
@@ -30,6 +30,13 @@ def fast_encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=PRE_TOKEN, mergeable_ranks=words.ids, special_tokens=words.added)
 
 
+def token_ids(text: str, tokenizer: str) -> np.ndarray:
+    try:
+        return fast_encoding(tokenizer).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its matcher gives up on white space of over a million characters
+        return PairIndexEncoder(vocabulary(tokenizer)).encode([text])[0]
+
+
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
     """Slots for ``counts[length]`` pieces of each length, longest first, each in the fullest sequence with room.
 
@@ -75,11 +82,10 @@ def cut_pieces(documents: DataFrame, key: str, text: str, tokenizer: str, end_id
     names = ["_key", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = fast_encoding(tokenizer).encode_to_numpy
         for batch in batches:
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, value in enumerate(batch["_text"]):
-                tokens = np.append(encode(value.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                tokens = np.append(token_ids(value.as_py() or "", tokenizer), end_id).astype("<u4")
                 cuts = [0, *range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)]
                 for k, (s, e) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)

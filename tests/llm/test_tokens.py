@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartwheel.llm.byte_bpe import PairIndexEncoder, decode, encode, vocabulary
-from cartwheel.llm.packing import best_fit, pack, sequences
+from cartwheel.llm.packing import best_fit, pack, sequences, token_ids
 
 ODD_TEXTS = ["", "a", "<|endoftext|>", "x <|endoftext|>  <|endoftext|>y", "a" * 21, "    a   \n\n b\t", "it's we'll I'VE",
              "\x1c\x1d \x85a\xa0b", "日本語 テスト 🎉🎉", "٣٤٥ ⅷ²", "=====------=", "\x00abc",
@@ -25,6 +25,13 @@ def test_ids_equal_the_library(tokenizer):
         assert got == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_ids_of_very_long_white_space(space, tokenizer):
+    text = "one" + space * 2_000_000 + "two"
+    pieces = vocabulary(tokenizer).pieces
+    assert b"".join(pieces[k] for k in token_ids(text, tokenizer)).decode() == text
+
+
 def test_round_trip(odd_documents, no_documents, tokenizer):
     rows = odd_documents.select("text", encode("text", tokenizer).alias("ids"))
     assert all(r.back == (r.text or "") for r in rows.withColumn("back", decode("ids", tokenizer)).collect())
