@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (byte_bpe, chunk_fingerprints, discriminant, host_rules, packing, personal_data,
-                           repeated_passages, simhash_groups)
+from cartwheel.llm import (byte_bpe, chunk_fingerprints, discriminant, host_rules, packing, periodic_runs,
+                           personal_data, repeated_passages, shards, simhash_groups, vector_codes)
 from cartwheel.llm.text import read_documents, written
+from cartwheel.operators.joins import join_lookup
 from cartwheel.sources.tables import read_table
 
 #: Documents scored below this are predicted to be of low quality.
@@ -94,3 +95,43 @@ def encode_and_decode_documents(spark: SparkSession, data_dir: str, tokenizer: s
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's tokens placed in training sequences of at most 1024."""
     return packing.pack(read_documents(spark, data_dir), tokenizer_file(tokenizer), capacity=1024, end_id=2)
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook indices, with its error and that of all embeddings of its label."""
+    coded, books = vector_codes.code_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding",
+                                             keep=["vec_id", "label"])
+    coded = written(coded, "embedding-codes")
+    # NULL where a sum goes beyond a bigint.
+    errors = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(int(x)) for x in books.ravel()).encode()).hexdigest()
+    digits = F.transform("codes", lambda index: F.lpad(F.lower(F.hex(index)), 2, "0"))
+    return join_lookup(coded, errors, ["label"], ["vec_id"]).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 16 shards of near-equal bytes; equal texts lie side by side."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"))
+    placed = shards.cut_shards(documents, "text_hash", ["doc_id"], "size", 16, keep=["doc_id", "size", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def summarise_periodic_runs(documents: DataFrame) -> DataFrame:
+    """The number of runs in every text, the one with most periods, and digests of all runs and of the text without them."""
+    # Lengths over periods are compared as whole fractions, and sorting keeps the order of equal ones.
+    more = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    by_periods = F.array_sort("found.runs", lambda a, b: F.when(more(a, b) != 0, F.signum(more(a, b))).otherwise(
+        F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(
+            F.signum(a["period"] - b["period"]))).cast("int"))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return (documents.select("doc_id", periodic_runs.periodic_runs("text").alias("found"))
+            .withColumn("best", F.get(by_periods, F.lit(0)))
+            .select("doc_id", F.size("found.runs").cast("bigint").alias("n_runs"), "best.start", "best.length",
+                    "best.period", F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform("found.runs", line), ""), 256).alias("runs_sha256"),
+                    F.sha2("found.collapsed", 256).alias("collapsed_sha256")))
