@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.time import on_utc_days, utc_timestamp
+from cartwheel.operators import embeddings as emb
 from cartwheel.operators import model as fm
 from cartwheel.operators import requests as req
 from cartwheel.operators import serving as srv
@@ -97,14 +98,14 @@ def latest_score_requests(valid: DataFrame) -> DataFrame:
 
 
 def reuse_fresh_scores(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
-                       model: fm.FMNetwork | None = None) -> DataFrame:
+                       model: fm.FMNetwork | emb.StoredNetwork | None = None) -> DataFrame:
     """The inference job: fresh cached scores are reused, the rest are computed."""
     network = model or fm.FMNetwork.standin()
     valid, _ = req.validate_score_requests(read_table(spark, data_dir, "api_requests"))
     requests = latest_score_requests(valid).withColumn("features", fm.features_array())
 
     def score(misses: DataFrame) -> DataFrame:
-        return fm.deepfm_score(misses.select("user_id", "product_id", "features"), network)
+        return emb.score_examples(misses.select("user_id", "product_id", "features"), network)
 
     return srv.reuse_fresh_pair_scores(requests, read_table(spark, data_dir, "cache_entries"),
                                        utc_timestamp(as_of), score)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators import embeddings as emb
 from cartwheel.operators import model as fm
 from cartwheel.operators import prepare as prep
 from cartwheel.operators import training as tr
@@ -44,12 +46,9 @@ def test_column_forms_equal_numpy(spark):
 
 def _small_model(seed=0):
     rng = np.random.default_rng(seed)
-    net = tr.init_network({"user_id": 6, "product_id": 5, "category": 3}, np.full(8, 0.3), 0.3, seed,
-                          dim=3, hidden=(4, 4))
+    net = tr.init_network([7, 6, 4], np.full(8, 0.3), 0.3, seed, dim=3, hidden=(4, 4))
     net.w_out = rng.normal(0, 0.5, 4)
     net.linear_w = rng.normal(0, 0.5, 8)
-    for t in net.tables:
-        t += rng.normal(0, 0.3, t.shape)
     return net
 
 
@@ -57,30 +56,106 @@ def test_gradients_match_finite_differences():
     rng = np.random.default_rng(2)
     net = _small_model()
     x = np.column_stack([rng.random((7, 5)) * 3, rng.integers(0, 6, 7), rng.integers(0, 5, 7), rng.integers(0, 3, 7)])
+    vectors = rng.normal(0, 0.3, (7, 3, 3))
     y = rng.integers(0, 2, 7).astype(float)
-    _, _, grads, table_grads = tr.loss_and_grads(net, x, y, l2=1e-3)
+    loss = lambda: tr.loss_and_grads(net, x, vectors, y, l2=1e-3)[0]
+    _, _, grads, vector_grads = tr.loss_and_grads(net, x, vectors, y, l2=1e-3)
     eps = 1e-6
+
+    def slope(flat, i):
+        old = flat[i]
+        flat[i] = old + eps
+        up = loss()
+        flat[i] = old - eps
+        down = loss()
+        flat[i] = old
+        return (up - down) / (2 * eps)
+
     for name in ["linear_w", "numeric_v", "w1", "b2", "w_out"]:
-        value = np.asarray(getattr(net, name), dtype=float)
-        flat = value.ravel()
+        flat = np.asarray(getattr(net, name), dtype=float).ravel()
         for i in range(0, flat.size, max(1, flat.size // 5)):
-            old = flat[i]
-            flat[i] = old + eps
-            up = tr.loss_and_grads(net, x, y, l2=1e-3)[0]
-            flat[i] = old - eps
-            down = tr.loss_and_grads(net, x, y, l2=1e-3)[0]
-            flat[i] = old
-            assert (up - down) / (2 * eps) == pytest.approx(np.asarray(grads[name]).ravel()[i], abs=1e-6)
-    rows, grad = table_grads[0]
-    r = int(np.asarray(x[:, 5], dtype=int)[0])
-    for d in range(net.dim):
-        old = net.tables[0][r, d]
-        net.tables[0][r, d] = old + eps
-        up = tr.loss_and_grads(net, x, y, l2=1e-3)[0]
-        net.tables[0][r, d] = old - eps
-        down = tr.loss_and_grads(net, x, y, l2=1e-3)[0]
-        net.tables[0][r, d] = old
-        assert (up - down) / (2 * eps) == pytest.approx(grad[r, d], abs=1e-6)
+            assert slope(flat, i) == pytest.approx(np.asarray(grads[name]).ravel()[i], abs=1e-6)
+    for i in range(0, vectors.size, 5):
+        assert slope(vectors.ravel(), i) == pytest.approx(vector_grads.ravel()[i], abs=1e-6)
+
+
+def test_rows_that_catch_up_equal_rows_updated_in_every_step():
+    rng = np.random.default_rng(4)
+    net, start = _small_model(), rng.normal(0, 1, (6, 3))
+    clock = tr.Adam(net, lr=0.01)
+    lazy = tr.RowAdam(start, clock, l2=0.5)
+    rows, m, v = start.copy(), np.zeros((6, 3)), np.zeros((6, 3))
+    for t in range(1, 30):
+        used = np.unique(rng.integers(0, 5, 2))
+        grads = rng.normal(0, 1, (len(used), 3))
+        lazy.catch_up(used)
+        clock.t = t
+        lazy.apply(used, grads)
+        full = np.zeros((6, 3))
+        full[used] = grads
+        m, v = 0.9 * m + 0.1 * full, 0.999 * v + 0.001 * full ** 2
+        rows *= 1 - 2 * 0.01 * 0.5
+        rows[used] -= (0.01 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-7))[used]
+    lazy.catch_up(slice(None))
+    assert np.allclose(lazy.vectors, rows, atol=1e-12) and np.allclose(lazy.m, m) and np.allclose(lazy.v, v)
+
+
+def _examples(spark, n=900):
+    """Examples of which a third name one user and one product; some indices lie beyond the tables."""
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.random((n, 5)), rng.integers(0, 9, n), rng.integers(0, 7, n), rng.integers(0, 4, n)])
+    x[::3, 5:7] = 2
+    rows = [(k, row.tolist(), int(k % 5 == 0)) for k, row in enumerate(x)]
+    return x, spark.createDataFrame(rows, "id int, features array<double>, label int")
+
+
+def test_scores_with_stored_rows_equal_scores_in_memory(spark):
+    net, sizes = _small_model(), [7, 6, 4]
+    table = emb.first_embeddings(spark, sizes, 3, seed=5, deviation=0.5)
+    vectors = {(r.field, r.row): r.vector for r in table.collect()}
+    assert len(vectors) == 17 and abs(np.std([*vectors.values()]) - 0.5) < 0.2
+    x, examples = _examples(spark)
+    own = np.array([[vectors[f, min(int(i), sizes[f] - 1)] for f, i in enumerate(row[5:])] for row in x])
+    scored = emb.score_examples(examples, emb.StoredNetwork(net, table, sizes))
+    assert scored.columns == ["id", "features", "label", "score"]
+    rows = sorted(scored.collect())
+    assert [r.id for r in rows] == list(range(len(x)))
+    assert np.allclose([r.score for r in rows], net.predict(x, own), atol=1e-12)
+    assert emb.score_examples(examples.limit(0), emb.StoredNetwork(net, table, sizes)).count() == 0
+
+
+def test_an_epoch_of_two_shards_averages_their_own_training(spark):
+    net, sizes, lr, l2 = _small_model(), [7, 6, 4], 0.01, 0.1
+    table = emb.first_embeddings(spark, sizes, 3, seed=5)
+    x, examples = _examples(spark)
+    batches = examples.select(F.expr("id % 2").alias("shard"), F.expr("floor(id / 100)").alias("batch"), "features", "label")
+    dealt = emb.deal(batches, sizes, F.col("shard"), F.col("batch"), 2, "test-batches")
+    changes = spark.createDataFrame(tr.shard_epoch(emb.with_rows(dealt, table), net, lr, l2).collect(), tr.UPDATES)
+    dense, shrunk = tr.average_network(net, changes, len(x))
+    found = {(r.field, r.row): r.vector for r in tr.average_embeddings(table, changes, len(x), shrunk, 3).collect()}
+
+    keys = sorted((r.field, r.row) for r in table.collect())
+    start = {(r.field, r.row): r.vector for r in table.collect()}
+    ends, weights = [], []
+    for shard in range(2):
+        local, rows = copy.deepcopy(net), np.array([start[key] for key in keys])
+        adam = tr.Adam(local, lr)
+        lazy = tr.RowAdam(rows, adam, l2)
+        for batch in range(9):
+            own = [k for k in range(len(x)) if k % 2 == shard and k // 100 == batch]
+            at = np.array([[keys.index((f, min(int(i), sizes[f] - 1))) for f, i in enumerate(x[k, 5:])] for k in own])
+            lazy.catch_up(slice(None))
+            _, _, grads, moves = tr.loss_and_grads(local, x[own], lazy.vectors[at], np.array([k % 5 == 0 for k in own]), l2)
+            used = np.unique(at)
+            summed = np.zeros((len(keys), 3))
+            np.add.at(summed, at.ravel(), moves.reshape(-1, 3))
+            adam.apply(local, grads)
+            lazy.apply(used, summed[used])
+        lazy.catch_up(slice(None))
+        ends.append(lazy.vectors)
+        weights.append(local.w1)
+    assert np.allclose([found[key] for key in keys], (ends[0] + ends[1]) / 2, atol=1e-9)
+    assert np.allclose(dense.w1, (weights[0] + weights[1]) / 2, atol=1e-9)
 
 
 def _planted(spark, n_train=3000, n_test=1000):
@@ -113,7 +188,7 @@ def test_learns_a_planted_signal_and_reloads(spark):
     assert history[-1]["val_loss"] <= baseline
     mt.save_model(spark, model, vocab, f"{folder}/model")
     loaded, _ = mt.load_model(spark, f"{folder}/model")
-    again = mt._metrics(mt.score_split(prepared, loaded, "test"))[2]
+    again = mt._metrics(emb.score_examples(prepared.where("split = 'test'"), loaded))[2]
     assert again == pytest.approx(history[-1]["val_auc"], abs=1e-6)
 
 
