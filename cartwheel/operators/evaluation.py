@@ -7,10 +7,12 @@ group is ever sorted inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.cumulative import running_totals
+from cartwheel.operators.joins import join_lookup
+from cartwheel.sources.lake import stored
 
 # Clipping bound of predicted probabilities in the cross-entropy.
 LOG_LOSS_EPS = 1e-7
@@ -129,3 +131,34 @@ def score_histogram(scores: DataFrame, keys: list[str], bins: int = 20) -> DataF
     return (scores.groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
             .select(*keys, "bin", (F.col("bin") / bins).alias("lower"),
                     ((F.col("bin") + 1) / bins).alias("upper"), "n"))
+
+
+def fill_outcomes(scores: DataFrame, purchases: DataFrame, as_of: Column, horizon_days: int = 7) -> DataFrame:
+    """Fill in NULL labels: 1 if the user bought the product within the horizon after ``served_at``.
+
+    Without such a purchase the label becomes 0 once the horizon has passed, and
+    stays NULL until then. ``scores`` holds one row per ``request_id``.
+
+    Time is cut into buckets as long as the horizon, so a horizon reaches into its
+    own bucket and the next. A purchase matters there only as the latest of the one
+    or the earliest of the other. Each request therefore meets one row at most,
+    however often its user bought the product.
+    """
+    length = horizon_days * 86_400_000_000
+    bucket = lambda ts: F.floor(F.unix_micros(ts) / F.lit(length))
+    pair = ["user_id", "product_id"]
+    bought = (purchases.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("timestamp").isNotNull())
+              .groupBy(*pair, bucket(F.col("timestamp")).alias("bucket"))
+              .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    never = F.lit(None).cast("timestamp")
+    reach = F.explode(F.array(F.struct("bucket", "last", never.alias("next")),
+                              F.struct((F.col("bucket") - 1).alias("bucket"), never.alias("last"), F.col("first").alias("next"))))
+    around = bought.select(*pair, reach.alias("_b")).groupBy(*pair, F.col("_b.bucket").alias("bucket")).agg(
+        F.max("_b.last").alias("_last"), F.min("_b.next").alias("_next"))
+
+    unknown = stored(scores.where(F.col("label").isNull()).withColumn("bucket", bucket(F.col("served_at"))), "outcomes")
+    end = F.timestamp_micros(F.unix_micros("served_at") + length)
+    met = F.coalesce((F.col("_last") >= F.col("served_at")) | (F.col("_next") < end), F.lit(False))
+    filled = join_lookup(unknown, around, [*pair, "bucket"], ["request_id"]).withColumn(
+        "label", F.when(met, 1).when(end <= as_of, 0).cast("int"))
+    return scores.where(F.col("label").isNotNull()).unionByName(filled.select(*scores.columns))

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.time import utc_date
+from cartwheel.functions.time import utc_date, utc_timestamp
 from cartwheel.operators import evaluation as ev
+from cartwheel.operators.features import PURCHASE
+from cartwheel.plans.features import AS_OF
+from cartwheel.plans.ingest import DECODED_MESSAGES_SQL
 from cartwheel.session import run_folder
+from cartwheel.sources import messages as msg
 from cartwheel.sources.lake import overwrite_table, read_back
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_table, scan_interactions
 
 VERSION = ["model_version"]
 
@@ -78,6 +82,14 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.score_histogram(scores, VERSION, 20)
 
 
+def label_served_scores(spark: SparkSession, data_dir: str, as_of: str = AS_OF, horizon_days: int = 7) -> DataFrame:
+    """The served-prediction log with outcomes that are still unknown taken from later purchases in lake and topics."""
+    events, _ = msg.decode_messages(read_table(spark, data_dir, "interaction_messages"))
+    interactions = msg.lake_rows(events).unionByName(scan_interactions(spark, data_dir).select(*msg.LAKE_COLUMNS))
+    log = read_table(spark, data_dir, "prediction_log").dropDuplicates(["request_id"])
+    return ev.fill_outcomes(log, interactions.where(F.col("event_type") == PURCHASE), utc_timestamp(as_of), horizon_days)
+
+
 # The same results stated in SQL by definition (pairwise for ROC areas).
 
 _SCORED = """
@@ -184,3 +196,14 @@ SCORE_DISTRIBUTION_SQL = """
     b AS (SELECT model_version, CAST(least(19, floor(20 * score)) AS INTEGER) AS bin FROM s)
     SELECT model_version, bin, bin / 20.0 AS lower, (bin + 1) / 20.0 AS upper, count(*) AS n
     FROM b GROUP BY model_version, bin"""
+
+LABEL_SERVED_SCORES_SQL = f"""
+    WITH bought AS (
+        SELECT user_id, product_id, "timestamp" AS t FROM user_interactions WHERE event_type = 'purchase'
+        UNION ALL SELECT user_id, product_id, "timestamp" FROM ({DECODED_MESSAGES_SQL}) WHERE event_type = 'purchase')
+    SELECT request_id, user_id, product_id, model_version, score, served_at,
+           CASE WHEN label IS NOT NULL THEN label
+                WHEN EXISTS (SELECT 1 FROM bought b WHERE b.user_id = s.user_id AND b.product_id = s.product_id
+                             AND b.t >= s.served_at AND b.t < s.served_at + INTERVAL 7 DAY) THEN 1
+                WHEN s.served_at + INTERVAL 7 DAY <= TIMESTAMPTZ '{AS_OF}+00' THEN 0 END AS label
+    FROM (SELECT DISTINCT * FROM prediction_log) s"""

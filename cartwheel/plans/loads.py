@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans.features import USER_FEATURES_WIDE_SQL, build_user_features_wide, write_feature_table
-from cartwheel.session import run_folder
+from cartwheel.schemas import TABLES
+from cartwheel.session import run_folder, work_root
 from cartwheel.sources import catalog, warehouse
 from cartwheel.sources.lake import read_back
-from cartwheel.sources.tables import scan_interactions, scan_products
+from cartwheel.sources.tables import read_table, scan_interactions, scan_products
 
 RUN_DATE = "2026-11-23"
 
@@ -50,6 +51,33 @@ def load_catalog(spark: SparkSession, csv_path: str, lake_folder: str) -> tuple[
     return read_back(spark, f"{lake_folder}/products"), rejects
 
 
+#: The keys of the declared tables.
+WAREHOUSE_KEYS = {"user_interactions": None, "products": "product_id", "users": "user_id"}
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, database: str = "warehouse", folder: str | None = None) -> DataFrame:
+    """Declare the three warehouse tables in ``database`` and fill them from the lake, the catalog and the user list.
+
+    Tables and rejects lie in a fixed folder, so building again replaces them.
+    One row per table: its rows and its rejects.
+    """
+    folder = folder or f"{work_root(spark)}/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
+    report = []
+    for name, key in WAREHOUSE_KEYS.items():
+        schema = TABLES[name] if key else warehouse.WAREHOUSE_SCHEMA
+        warehouse.declare_table(spark, f"{database}.{name}", schema, f"{folder}/{name}", None if key else "event_date", key)
+        warehouse.fill_table(read_table(spark, data_dir, name), f"{database}.{name}", f"{folder}/rejects/{name}", key)
+        report.append((name, spark.table(f"{database}.{name}").count(), read_back(spark, f"{folder}/rejects/{name}").count()))
+    return spark.createDataFrame(report, "table_name string, loaded bigint, rejected bigint")
+
+
+BUILD_WAREHOUSE_SQL = """
+    SELECT 'user_interactions' AS table_name, count("timestamp") AS loaded, count(*) - count("timestamp") AS rejected
+    FROM user_interactions
+    UNION ALL SELECT 'products', count(DISTINCT product_id), count(*) - count(DISTINCT product_id) FROM products
+    UNION ALL SELECT 'users', count(DISTINCT user_id), count(*) - count(DISTINCT user_id) FROM users"""
+
 LOAD_WAREHOUSE_BY_DATE_SQL = f"""
     SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, user_id, product_id, event_type,
            "timestamp", session_id, metadata

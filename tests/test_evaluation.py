@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from cartwheel.operators import cumulative
@@ -92,3 +94,18 @@ def test_bucketed_area_within_its_error_bound(spark):
         pairs = [(p, n) for _, p, a in rows if a for _, n, b in rows if not b]
         shared = sum(bucket(p) == bucket(n) and p != n for p, n in pairs) / len(pairs)
         assert abs(ev.bucketed_auc(scored, ["version"], thresholds).first().bucketed_auc - exact) <= shared / 2 + 1e-12
+
+
+def test_unknown_outcomes_come_from_purchases_within_the_horizon(spark, sf_small, odd_dir):
+    day = lambda d, h=0: dt.datetime(2026, 11, d, h)
+    served = [("a", 1, 1, day(1), None), ("b", 1, 1, day(2), None), ("c", 1, 2, day(1), None), ("d", 1, 1, day(1), 0),
+              ("e", 2, 1, day(25), None), ("f", 2, 1, day(20), None), ("g", 3, 1, day(3), None), ("h", 1, 1, day(8, 1), None)]
+    scores = spark.createDataFrame(served, "request_id string, user_id long, product_id long, served_at timestamp, label int")
+    # User 1 buys seven days after request a, which is too late for it; user 3 just when served.
+    bought = [(1, 1, day(8)), (1, 1, day(8)), (3, 1, day(3)), (2, None, day(26)), (1, 2, None)]
+    purchases = spark.createDataFrame(bought, "user_id long, product_id long, timestamp timestamp")
+    filled = ev.fill_outcomes(scores, purchases, F.lit(day(30)))
+    assert {r.request_id: r.label for r in filled.collect()} == {
+        "a": 0, "b": 1, "c": 0, "d": 0, "e": None, "f": 0, "g": 1, "h": 0}
+    for folder in (sf_small, odd_dir):
+        assert_same(jobs.label_served_scores(spark, folder), folder, jobs.LABEL_SERVED_SCORES_SQL)

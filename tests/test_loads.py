@@ -6,12 +6,12 @@ import decimal
 import os
 import tempfile
 
-from compare import spark_rows
+from compare import assert_same, spark_rows
 from cartwheel.plans import features, loads
-from cartwheel.schemas import PRODUCTS
+from cartwheel.schemas import PRODUCTS, TABLES
 from cartwheel.sources import catalog, warehouse
 from cartwheel.sources.archive import compact_archive, read_archive
-from cartwheel.sources.tables import scan_interactions
+from cartwheel.sources.tables import read_table, scan_interactions
 from cartwheel.plans.streams import run_archive
 from cartwheel.sources import messages as msg
 
@@ -68,3 +68,21 @@ def test_catalog_csv_round_trip_keeps_text(spark):
     assert rejects.count() == 1
     copy, _ = catalog.read_catalog_csv(spark, os.path.join(folder, "lake", "products_csv"))
     assert spark_rows(copy) == spark_rows(df)
+
+
+def test_declared_tables_hold_each_key_once_and_are_replaced(spark, sf_small, odd_dir, tmp_path):
+    for source in (sf_small, odd_dir):
+        for _ in range(2):
+            report = loads.build_warehouse(spark, source, "test_warehouse", str(tmp_path / "wh"))
+            assert_same(report, source, loads.BUILD_WAREHOUSE_SQL)
+        for name, key in loads.WAREHOUSE_KEYS.items():
+            table, given = spark.table(f"test_warehouse.{name}"), spark_rows(read_table(spark, source, name))
+            assert [(f.name, f.dataType) for f in table.schema][: len(TABLES[name])] == [
+                (f.name, f.dataType) for f in TABLES[name]]
+            kept = spark_rows(table.select(*TABLES[name].names))
+            rejects = spark_rows(spark.read.parquet(f"{tmp_path}/wh/rejects/{name}"))
+            assert kept + rejects == given
+            assert not key or table.select(key).distinct().count() == table.where(f"{key} IS NOT NULL").count() == sum(kept.values())
+    joined = spark.sql("SELECT count(*) AS n FROM test_warehouse.user_interactions i "
+                       "LEFT JOIN test_warehouse.products USING (product_id) LEFT JOIN test_warehouse.users u USING (user_id)")
+    assert joined.first().n == spark.table("test_warehouse.user_interactions").count()
