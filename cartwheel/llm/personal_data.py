@@ -29,7 +29,7 @@ KINDS = [*FORMS, "identifier"]
 #: Something that may be an identifier: a word of six characters or more with three digits in it.
 CANDIDATE = r"(?<![\w-])(?=(?:[\w-]*?[0-9]){3})[\w-]{6,}+"
 #: A label: one or two words, then a colon, an equals sign or a number sign, and perhaps a quote.
-LABEL = r"((?:[\p{L}.]+\x20)?[\p{L}.]+\x20?[:=#]+\x20?[\"']?)\z"
+LABEL = r"(?<![\p{L}.])((?:[\p{L}.]++\x20)?[\p{L}.]++\x20?[:=#]++\x20?[\"']?)\z"
 #: One or two plain words right before, and right after. The space at the end or the start tells them apart.
 WORDS_BEFORE = r"((?:(?<![\p{L}\p{N}])\p{L}+\x20)?(?<![\p{L}\p{N}])\p{L}+\x20)\z"
 WORDS_AFTER = r"\A(\x20\p{L}+(?![\p{L}\p{N}])(?:\x20\p{L}+(?![\p{L}\p{N}]))?)"
@@ -69,27 +69,71 @@ def of_kind(found: Column, kind: int) -> Column:
                                                  x["end"].alias("end")))
 
 
+def given(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine, start: Column) -> Column:
+    """``start`` combined with the first, the first two, ... of the whole numbers in ``values``; not with NULL ones.
+
+    An array can only grow by being copied, so the results grow in blocks of 256, and
+    the time stays nearly in proportion to their number.
+    """
+    none = F.coalesce(F.lit(None).cast("array<int>"), F.array().cast("array<int>"))
+    add = lambda state, x: F.coalesce(combine(state, x), state)
+
+    def grown(part: Column, first: Column) -> Column:
+        step = lambda state, x: given(add(state["last"], x), lambda new: F.struct(
+            new.alias("last"), F.concat(state["all"], F.array(new)).alias("all")))
+        return F.aggregate(part, F.struct(first.alias("last"), none.alias("all")), step)["all"]
+
+    def of_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, start, add))
+        return F.flatten(F.zip_with(blocks, F.slice(F.concat(F.array(start), grown(totals, start)), F.lit(1), F.size(blocks)),
+                                    grown))
+
+    firsts = lambda whole: F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(256))
+    return given(values, lambda whole: given(F.transform(firsts(whole), lambda k: F.slice(whole, k, F.lit(256))), of_blocks))
+
+
 def located(text: Column, form: str, hits: Column) -> Column:
-    """start, end, hit and the text before and after (up to 60 characters each) of every match, in code points.
+    """start, end and hit of every match, in code points, and the last words before and the first after it.
 
     Splitting at the same form gives the stretches between the matches, whose lengths add up to the places.
     """
-    between = F.split(text, form, -1)
     kind = "array<struct<start: int, end: int, hit: string, before: string, after: string>>"
-    empty = F.struct(F.lit(0).alias("at"), F.coalesce(F.lit(None).cast(kind), F.array().cast(kind)).alias("found"))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        one = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"),
-                       F.substring(pair["gap"], -60, 60).alias("before"), pair["after"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
+    def places(between: Column) -> Column:
+        gaps = F.slice(between, F.lit(1), F.size(hits))
+        ends = running(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)), lambda a, b: a + b, F.lit(0))
+        return F.transform(F.arrays_zip(ends.alias("end"), hits.alias("hit"), gaps.alias("gap"),
+                                        F.slice(between, F.lit(2), F.size(hits)).alias("after")), lambda x: F.struct(
+            (x["end"] - F.length(x["hit"])).alias("start"), x["end"].alias("end"), x["hit"].alias("hit"),
+            F.substring_index(x["gap"], " ", -5).alias("before"), F.substring_index(x["after"], " ", 3).alias("after")))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(hits)), hits, lambda gap, hit: F.struct(
-        gap.alias("gap"), hit.alias("hit")))
-    pairs = F.zip_with(pairs, F.slice(between, 2, F.size(hits)), lambda pair, after: F.struct(
-        pair["gap"].alias("gap"), pair["hit"].alias("hit"), F.substring(after, 1, 60).alias("after")))
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, empty, add)["found"]).otherwise(empty["found"])
+    return F.when(F.size(hits) > 0, given(F.split(text, form, -1), places).cast(kind)).otherwise(F.array().cast(kind))
+
+
+def apart(hits: Column, known: Column) -> Column:
+    """The ``hits`` that overlap none of ``known``.
+
+    In the order of their starts, a hit is compared with the furthest end of known
+    ones before it and with the nearest start of one behind it.
+    """
+    mark = lambda rows, is_known: F.transform(rows, lambda x: F.struct(
+        x["start"].alias("start"), F.lit(is_known).alias("known"), x["end"].alias("end"), x.alias("row")))
+    far = F.lit(2**31 - 1)
+
+    def free(rows: Column) -> Column:
+        ends = running(F.transform(rows, lambda x: F.when(x["known"], x["end"])), F.greatest, F.lit(0))
+        starts = F.reverse(running(F.reverse(F.transform(rows, lambda x: F.when(x["known"], x["start"]))), F.least, far))
+        left = F.filter(F.arrays_zip(rows.alias("x"), ends.alias("ended"), starts.alias("next")), lambda y: ~y["x"]["known"]
+                        & (y["ended"] <= y["x"]["start"]) & (y["next"] >= y["x"]["end"]))
+        return F.transform(left, lambda y: y["x"]["row"])
+
+    return F.when((F.size(known) > 0) & (F.size(hits) > 0),
+                  given(F.array_sort(F.concat(mark(hits, False), mark(known, True))), free)).otherwise(hits)
 
 
 def score_labels(edges: DataFrame, rounds: int, caution: float) -> DataFrame:
@@ -135,11 +179,12 @@ def find_personal_data(documents: DataFrame, text: str = "text", keep: list[str]
         F.lit(seed).alias("seed"), x["start"].alias("start"), x["end"].alias("end"))), lambda x: x["label"] != "")
     labelled = lambda hits, seed: F.concat(*[beside(hits, seed, side, form) for side, form in (
         ("before", LABEL), ("before", WORDS_BEFORE), ("after", WORDS_AFTER))])
-    known = F.concat(*[F.col(f"_{kind}") for kind in FORMS])
-    other = F.filter("_other", lambda x: ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    rows = written(rows.select("_kept", base.alias("base_spans"), F.concat(
-        labelled(known, 1), labelled(other, 0)).alias("_labelled"), F.monotonically_increasing_id().alias("_row")),
-        "personal-data")
+    # In steps, so that each array is worked out once.
+    rows = rows.select("_kept", base.alias("base_spans"), F.concat(*[F.col(f"_{kind}") for kind in FORMS]).alias("_known"), "_other")
+    rows = rows.withColumn("_other", apart(F.col("_other"), F.col("_known")))
+    rows = written(rows.select("_kept", "base_spans", F.concat(
+        labelled(F.col("_known"), 1), labelled(F.col("_other"), 0)).alias("_labelled"),
+        F.monotonically_increasing_id().alias("_row")), "personal-data")
 
     some = rows.where(F.size("_labelled") > 0)
     found = some.select("_row", F.explode("_labelled").alias("_l")).select("_row", "_l.*")
@@ -163,13 +208,22 @@ def spans_text(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each stretch of spans replaced by its first kind in brackets; overlapping spans are one stretch."""
-    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, x: Column) -> Column:
-        new = F.array(F.substring(text, state["at"] + 1, x["start"] - state["at"]), F.element_at(names, x["kind"] + 1))
-        parts = F.when(x["start"] < state["at"], state["parts"]).otherwise(F.concat(state["parts"], new))
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"), parts.alias("parts"))
-
-    finish = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, finish)).otherwise(text)
+    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS], F.lit(""))
+    size = 4096
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        """A stretch of the text, read from its own blocks only."""
+        first = F.floor(start / size).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(end / size).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start % size + 1, end - start)
+
+    def clean(blocks: Column) -> Column:
+        ends = running(F.transform(spans, lambda x: x["end"]), F.greatest, F.lit(0))
+        pairs = F.zip_with(spans, F.concat(F.array(F.lit(0)), ends), lambda x, at: F.struct(
+            at.alias("at"), F.coalesce(x["start"], F.length(text)).alias("start"), F.coalesce(x["kind"], F.lit(len(KINDS))).alias("kind")))
+        parts = F.transform(F.filter(pairs, lambda x: x["start"] >= x["at"]), lambda x: F.concat(
+            cut(blocks, x["at"], x["start"]), F.element_at(names, x["kind"] + 1)))
+        return F.array_join(parts, "")
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}+"), F.lit(0))
+    return F.when(F.size(spans) > 0, given(blocks, clean)).otherwise(text)

@@ -69,3 +69,24 @@ def test_overlapping_spans_are_redacted_once(spark):
     row = spark.createDataFrame([("x +1 4111111111111 y a@b.cc",)], "text string")
     found = find_personal_data(row).select(redact(F.col("text"), F.col("spans"))).first()[0]
     assert "4111" not in found and found.endswith(" y [EMAIL]") and found.startswith("x ")
+
+
+def test_many_matches_in_one_text(spark):
+    """Sixty thousand addresses take seconds, and long words beside them are read whole."""
+    one = "made{k}@up.example, {k}-2026-{k} and 1.2.3.{d}\n"
+    text = "".join(one.format(k=k, d=k % 256) for k in range(30_000))
+    rows = spark.createDataFrame([(1, text), (2, "q" * 300 + " w" * 3 + "x" * 300 + ": a@b.cc " + "y" * 300)], "doc_id long, text string")
+    found = find_personal_data(rows).withColumn("clean", redact(F.col("text"), F.col("spans")))
+    found = found.collect()
+    spans = {r.doc_id: [tuple(s) for s in r.base_spans] for r in found}
+    assert spans[1] == sorted(plain_spans(text)) and len(spans[1]) >= 60_000
+    clean = {r.doc_id: r.clean for r in found}
+    assert clean[1].count("[EMAIL]") == clean[1].count("[IP]") == 30_000 and "made" not in clean[1]
+    assert clean[2] == "q" * 300 + " w" * 3 + "x" * 300 + ": [EMAIL] " + "y" * 300
+
+
+def test_redaction_over_block_ends(spark):
+    text = "é" * 4090 + " a@b.cc " + "\U0001F600\n" * 5000 + " +49 30 1234567"
+    row = spark.createDataFrame([(text,)], "text string")
+    found = find_personal_data(row).select(redact(F.col("text"), F.col("spans"))).first()[0]
+    assert found == "é" * 4090 + " [EMAIL] " + "\U0001F600\n" * 5000 + " [PHONE]"
