@@ -1,10 +1,12 @@
 """Allow and block decisions for page addresses: rules first, then a list of addresses.
 
 The list may be long, so most addresses are cleared by a blocked Bloom filter: a
-listed address sets four bits in one 64-bit block. The filter never has more
-than ``most_blocks`` rows, so it can be broadcast whatever the list's length; a
-full filter only lets more addresses through to the exact hash join that follows
-and removes its false positives. All steps are DataFrame functions.
+listed address sets four bits in one 64-bit block. The filter has a block for
+every four addresses, so that it lets about one other address in a hundred
+through. It is broadcast as rows of ``BLOCKS_IN_ROW`` blocks, and never has more
+than ``most_blocks`` (64 MB); with more than 32 million addresses it only lets
+more through to the exact hash join that follows and removes its false
+positives. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Query parameters that say where a visitor came from, not what the page shows.
 TRACKING = r"(?:utm_[^=&]*|ref|fbclid|gclid|sessionid)"
 
+BLOCKS_IN_ROW = 1024
+
 
 def address(url: Column) -> tuple[Column, Column, Column]:
     """Host (A-Z lower-cased), path and the rest; all empty without ``://``."""
@@ -61,8 +65,29 @@ def bloom_bits(text: Column) -> Column:
     return bits
 
 
+def block_of(name: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(blocks))
+
+
+def bloom_filter(names: DataFrame, blocks: int) -> DataFrame:
+    """The filter of the addresses ``name``: ``_row`` and its ``_blocks``, none left out."""
+    empty = names.sparkSession.range(blocks).select(F.col("id").alias("_block"), F.lit(0).cast("bigint").alias("_set"))
+    some = names.select(block_of(F.col("name"), blocks).alias("_block"), bloom_bits(F.col("name")).alias("_set"))
+    merged = some.unionAll(empty).groupBy("_block").agg(F.bit_or("_set").alias("_set"))
+    return (merged.groupBy(F.floor(F.col("_block") / BLOCKS_IN_ROW).alias("_row"))
+            .agg(F.sort_array(F.collect_list(F.struct("_block", "_set")))["_set"].alias("_blocks")))
+
+
+def passes(pages: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
+    """``pages`` with ``_maybe``: whether the filter has all bits of the address ``name``."""
+    block, bits = block_of(F.col("name"), blocks), bloom_bits(F.col("name"))
+    found = F.get(F.col("_blocks"), F.pmod(block, F.lit(BLOCKS_IN_ROW)).cast("int"))
+    return (pages.join(F.broadcast(bloom), F.floor(block / BLOCKS_IN_ROW) == F.col("_row"))
+            .withColumn("_maybe", found.bitwiseAND(bits) == bits).drop("_row", "_blocks"))
+
+
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url",
-                most_blocks: int = 1 << 16) -> DataFrame:
+                most_blocks: int = 1 << 23) -> DataFrame:
     """key, ``host``, ``path``, ``rule``, ``listed`` and ``verdict`` (allow or block) of every row.
 
     ``rules`` maps ``host/path`` to its verdict and holds for subdomains and for
@@ -74,15 +99,10 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str], key:
     host, path, _ = address(F.col(url))
     names = written(listed.select(canonical(F.col("url")).alias("name")).where("name <> ''").distinct(), "url-list")
     blocks = max(1, min(most_blocks, names.count() // 4))
-    block = F.pmod(F.xxhash64("name"), F.lit(blocks))
-    bloom = names.groupBy(block.alias("_block")).agg(F.bit_or(bloom_bits(F.col("name"))).alias("_set"))
-
     judged = pages.select(F.col(key).alias("_key"), host.alias("host"), path.alias("path"),
                           canonical(F.col(url)).alias("name"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    bits = bloom_bits(F.col("name"))
-    judged = judged.join(F.broadcast(bloom), block == F.col("_block"), "left").withColumn(
-        "_maybe", F.coalesce(F.col("_set").bitwiseAND(bits) == bits, F.lit(False)))
+    judged = passes(judged, bloom_filter(names, blocks), blocks)
     columns = ["_key", "host", "path", "rule"]
     clear = judged.where(~F.col("_maybe")).select(*columns, F.lit(False).alias("listed"))
     exact = names.select(F.col("name").alias("_name"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartwheel.llm.url_filter import filter_urls
+from cartwheel.llm.url_filter import bloom_filter, filter_urls, passes
 
 RULES = {"org/": "allow", "example.org/es/": "block", "com/fr/": "allow"}
 PAGES = [
@@ -33,3 +33,13 @@ def test_full_filter_stays_exact(spark):
     pages = spark.range(4000).selectExpr("id AS page_id", "concat('http://h.net/', id) AS url")
     got = filter_urls(pages, pages.where("page_id % 2 = 0"), {}, most_blocks=1)
     assert got.where("(verdict = 'block') <> (page_id % 2 = 0)").count() == 0 and got.count() == 4000
+
+
+def test_filter_grows_with_its_list(spark):
+    """Every listed address passes, and few others do, at any length of the list."""
+    for n in (3_000, 300_000):
+        names = spark.range(2 * n).selectExpr("id", "concat('h.net/', id) AS name")
+        bloom = bloom_filter(names.where(f"id < {n}"), n // 4)
+        passed = passes(names, bloom, n // 4).where("_maybe")
+        assert passed.where(f"id < {n}").count() == n
+        assert passed.where(f"id >= {n}").count() < 0.05 * n
