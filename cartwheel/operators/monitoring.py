@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import json as js
 from cartwheel.operators.cumulative import exact_percentiles, running_totals
+from cartwheel.operators.joins import join_lookup
+from cartwheel.sources.lake import stored
 
 SERIES = ["instance", "method", "path", "status"]
 # Latency percentiles of the dashboards: median, 95th and 99th.
 LATENCY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+DELAY_QUANTILES = {"p50_delay_sec": 0.5, "p95_delay_sec": 0.95}
 
 
 def filter_series(samples: DataFrame, metric: str, job: str, status_pattern: str | None = None) -> DataFrame:
@@ -74,6 +77,37 @@ def latency_percentiles(requests: DataFrame, exact: bool = True) -> DataFrame:
             .select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(LATENCY_QUANTILES)]))
 
 
+def latency_by_history(valid: DataFrame, requests: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Latency percentiles of valid requests of users with and without any event.
+
+    ``requests`` has the latency of each ``request_id``; repeated log rows count once.
+    """
+    timed = (requests.where(F.col("latency_ms").isNotNull() & ~F.isnan("latency_ms"))
+             .select("request_id", "latency_ms").dropDuplicates(["request_id"]))
+    rows = stored(valid.select("request_id", "user_id").dropDuplicates(["request_id"]).join(timed, "request_id"),
+                  "latency")
+    known = interactions.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("_known", F.lit(True))
+    kinds = join_lookup(rows, known, ["user_id"], ["request_id"]).select(
+        F.col("_known").isNotNull().alias("has_history"), "latency_ms")
+    return exact_percentiles(kinds, ["has_history"], "latency_ms", LATENCY_QUANTILES)
+
+
+def ingest_health(parsed: DataFrame) -> DataFrame:
+    """Messages, rejects and delay percentiles per topic and UTC hour of arrival.
+
+    ``parsed`` has every message, with a ``reason`` if it could not be decoded. A
+    delay is negative for an event dated after its arrival, and unknown without a date.
+    """
+    keys = ["topic", "window_start"]
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("broker_ts") / 3600) * 3600)
+    delay = (F.unix_micros("broker_ts") - F.unix_micros("timestamp")) / 1_000_000
+    rows = stored(parsed.select("topic", hour.alias("window_start"), F.col("reason").isNotNull().alias("_rejected"),
+                                F.when(F.col("reason").isNull(), delay).alias("_delay")), "ingest-health")
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"), F.count_if("_rejected").alias("rejected"))
+    return (counts.join(exact_percentiles(rows, keys, "_delay", DELAY_QUANTILES), keys, "left")
+            .select(*keys, "messages", "rejected", *DELAY_QUANTILES))
+
+
 def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per numeric column."""
     types = dict(df.dtypes)

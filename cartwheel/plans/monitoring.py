@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.time import on_utc_days
 from cartwheel.operators import monitoring as mon
+from cartwheel.operators import requests as req
 from cartwheel.plans.evaluation import MODEL_QUALITY_TREND_SQL, model_quality_trend
-from cartwheel.sources.tables import read_table
+from cartwheel.plans.ingest import DECODED_MESSAGES_SQL
+from cartwheel.sources.messages import parse_messages
+from cartwheel.sources.tables import read_table, scan_interactions
 
 COUNTER = "http_requests_total"
 API_JOB = "recommendation-api"
@@ -43,6 +46,18 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.latency_percentiles(read_table(spark, data_dir, "api_requests"), exact=False)
 
 
+def recommend_latency_by_user_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency of valid recommend requests, for users with and without history in the lake."""
+    requests = read_table(spark, data_dir, "api_requests")
+    valid, _ = req.validate_recommend_requests(requests)
+    return mon.latency_by_history(valid, requests, scan_interactions(spark, data_dir))
+
+
+def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and hour: messages, those that could not be decoded, and how late events came."""
+    return mon.ingest_health(parse_messages(read_table(spark, data_dir, "interaction_messages")))
+
+
 PROFILED_COLUMNS = ["user_id", "product_id", "score", "label"]
 
 
@@ -125,6 +140,18 @@ LATENCY_PERCENTILES_SQL = """
            quantile_cont(latency_ms, 0.99) AS p99
     FROM r GROUP BY service, path, to_timestamp(floor(epoch(ts) / 3600) * 3600)"""
 
+INGEST_HEALTH_SQL = f"""
+    WITH a AS (SELECT topic, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS window_start, count(*) AS messages
+               FROM interaction_messages GROUP BY ALL),
+    d AS (SELECT topic, to_timestamp(floor(epoch(broker_ts) / 3600) * 3600) AS window_start,
+                 (epoch_us(broker_ts) - epoch_us("timestamp")) / 1000000 AS delay
+          FROM ({DECODED_MESSAGES_SQL})),
+    q AS (SELECT topic, window_start, count(*) AS decoded, quantile_cont(delay, 0.5) AS p50_delay_sec,
+                 quantile_cont(delay, 0.95) AS p95_delay_sec
+          FROM d GROUP BY topic, window_start)
+    SELECT topic, window_start, messages, messages - coalesce(decoded, 0) AS rejected, p50_delay_sec, p95_delay_sec
+    FROM a LEFT JOIN q USING (topic, window_start)"""
+
 PROFILE_TABLE_SQL = """
     WITH u AS (
       SELECT 'user_id' AS column_name, 'bigint' AS data_type, CAST(user_id AS DOUBLE) AS v FROM prediction_log

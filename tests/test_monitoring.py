@@ -55,7 +55,7 @@ def test_approximate_percentiles_hold_their_rank_bound(spark, sf_mid):
 
 
 MONITORING_JOBS = ["request_rate", "error_rate", "latency_percentiles", "profile_table", "data_quality_report",
-                   "feature_drift", "threshold_alerts"]
+                   "feature_drift", "threshold_alerts", "ingest_health"]
 
 
 @pytest.mark.parametrize("name", MONITORING_JOBS)
@@ -70,3 +70,26 @@ def test_data_quality_on_odd_rows(spark, odd_dir):
 def test_profile_preview_has_five_rows(spark, sf_small):
     rows = jobs.profile_preview(spark, sf_small).collect()
     assert len(rows) == 5 and [r.request_id for r in rows] == sorted(r.request_id for r in rows)
+
+
+def test_ingest_health_on_odd_rows(spark, odd_dir):
+    assert_same(jobs.ingest_health(spark, odd_dir), odd_dir, jobs.INGEST_HEALTH_SQL)
+
+
+def test_ingest_health_counts_undated_and_future_events(spark):
+    at = lambda minute, second=0: dt.datetime(2026, 11, 30, 10, minute, second, tzinfo=UTC)
+    rows = [("t", at(0, 10), at(0, 8), None), ("t", at(5), at(5, 4), None), ("t", at(6), None, None),
+            ("t", at(7), at(1), "bad_user_id"), ("u", at(7), None, "invalid_json")]
+    parsed = spark.createDataFrame(rows, "topic string, broker_ts timestamp, timestamp timestamp, reason string")
+    got = {r.topic: tuple(r)[2:] for r in mon.ingest_health(parsed).collect()}
+    assert got == {"t": (4, 1, pytest.approx(-1.0), pytest.approx(1.7)), "u": (1, 1, None, None)}
+
+
+def test_latency_by_history(spark):
+    valid = spark.createDataFrame([("a", 1), ("b", 1), ("b", 1), ("c", 2), ("d", 2), ("e", 1)], "request_id string, user_id long")
+    requests = spark.createDataFrame(
+        [("a", 10.0), ("b", 20.0), ("b", 20.0), ("c", 5.0), ("d", None), ("e", float("nan")), ("invalid", 99.0)],
+        "request_id string, latency_ms double")
+    events = spark.createDataFrame([(1,), (1,), (None,), (3,)], "user_id long")
+    got = {r.has_history: (r.n, r.p50) for r in mon.latency_by_history(valid, requests, events).collect()}
+    assert got == {True: (2, 15.0), False: (1, 5.0)}
