@@ -104,3 +104,16 @@ FEATURE_JOBS = [
 def test_feature_jobs_match_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, data_dir), data_dir, getattr(jobs, f"{name.upper()}_SQL"))
+
+
+def test_events_of_a_hot_product_are_not_sorted_to_find_its_category(spark):
+    events = spark.range(100).selectExpr("id AS user_id", "7L AS product_id", "'view' AS event_type", "now() AS timestamp",
+                                         "'s' AS session_id", "'{}' AS metadata")
+    products = spark.createDataFrame([(7, "a"), (7, "b"), (8, "a")], "product_id long, category string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = feat.enrich_with_category(events, products)
+        assert "Sort" not in joined._jdf.queryExecution().sparkPlan().toString() and joined.count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
