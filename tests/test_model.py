@@ -221,3 +221,25 @@ def test_vocabulary_and_batches_by_hand(spark):
     for shard in range(3):
         own = {r.batch: r["count"] for r in sizes if r.shard == shard}
         assert sorted(own) == list(range(len(own))) and all(own[b] == 10 for b in own if b < len(own) - 1)
+
+
+def test_epochs_are_measured_together(spark):
+    """Made-up scores of two epochs; each epoch's entry equals the metrics of its own rows."""
+    rows = [(epoch, name, i % 2, (i * (3 + epoch) % 7 + 1) / 9.0) for epoch in (1, 2) for name in ("train", "val") for i in range(20)]
+    scored = spark.createDataFrame(rows, "epoch int, set string, label int, score double")
+    history = mt.epoch_metrics(scored)
+    assert [list(entry) for entry in history] == [mt.EPOCH_COLUMNS] * 2
+    for entry in history:
+        for name in ("train", "val"):
+            own = mt._metrics(scored.where(f"epoch = {entry['epoch']} AND set = '{name}'").select("label", "score"))
+            assert [entry[f"{name}_{m}"] for m in ("loss", "accuracy", "auc")] == pytest.approx(own)
+
+
+def test_no_null_lists_are_sent_to_the_network(spark):
+    """A NULL list takes time in proportion to its batch, which made scoring many times slower."""
+    sizes = [3, 3, 3]
+    examples = spark.range(20).select(F.array(*[(F.col("id") % 3).cast("double")] * 8).alias("features"), "id")
+    dealt = emb.deal_to_score(examples, sizes)
+    sent = emb.with_rows(dealt, emb.first_embeddings(spark, sizes, 8, 1))
+    assert sent.where("place IS NULL").count() and sent.where("place IS NOT NULL").count() == 20
+    assert sent.where("vector IS NULL OR rows IS NULL OR kept.features IS NULL").count() == 0
