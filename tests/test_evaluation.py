@@ -55,6 +55,14 @@ def test_roc_area_equals_pairwise_count_with_many_buckets(spark):
     assert _one(ev.roc_auc(df, ["model_version"]), "roc_auc") == pytest.approx(want, abs=1e-12)
 
 
+def test_smaller_bounds_are_counted_by_halving(spark):
+    bounds = [0.0, 1.0, 1.0, 2.0, 5.0]
+    below = cumulative.bounds_below(F.array(*[F.lit(b) for b in bounds]), F.col("v"), 8)
+    rows = spark.createDataFrame([(v,) for v in (-1.0, 0.0, 0.5, 1.0, 1.5, 2.0, 5.0, 6.0)], "v double").select("v", below.alias("n"))
+    assert {r.v: r.n for r in rows.collect()} == {r.v: sum(b < r.v for b in bounds) for r in rows.collect()}
+    assert "filter(" not in cumulative.running_totals(rows, [], "v", ["n"])._jdf.queryExecution().analyzed().toString()
+
+
 def test_running_totals_match_a_sort(spark):
     rng = random.Random(5)
     rows = [(i % 3, float(v), rng.randint(1, 4)) for i, v in enumerate(rng.sample(range(10_000), 500))]
