@@ -14,6 +14,7 @@ from cartwheel.operators import model as fm
 from cartwheel.operators import prepare as prep
 from cartwheel.operators import training as tr
 from cartwheel.plans import model_training as mt
+from cartwheel.plans import training as data
 
 
 def test_pairwise_term_of_three_vectors(spark):
@@ -203,6 +204,16 @@ def test_each_shard_trains_in_a_task_of_its_own(spark):
     assert sorted(r[1] for r in dealt.collect()) == [[0], [1], [2], [3]]
 
 
+def test_sets_are_read_back_even_if_a_split_is_empty(spark):
+    sets = spark.createDataFrame(
+        [("train", 1, 2, "a", 3, 0, 1.5, 3, 0, 1)],
+        "split string, user_id bigint, product_id bigint, category string, view_count bigint, purchase_count bigint, "
+        "avg_time_spent_sec double, category_view_count bigint, category_purchase_count bigint, label int")
+    for kept in (sets, sets.where("label = 0")):
+        with tempfile.TemporaryDirectory() as folder:
+            assert data.write_sets(kept, folder).collect() == kept.collect()
+
+
 def test_vocabulary_and_batches_by_hand(spark):
     """Indices by falling count, ties by text; batches of a fixed size within each shard."""
     rows = [(10, 1, "b"), (10, 2, "a"), (9, 2, None), (10, 3, "a"), (9, 4, "c")]
