@@ -55,6 +55,19 @@ def test_roc_area_equals_pairwise_count_with_many_buckets(spark):
     assert _one(ev.roc_auc(df, ["model_version"]), "roc_auc") == pytest.approx(want, abs=1e-12)
 
 
+def test_scores_of_one_class_are_ordered_together(spark):
+    rng = random.Random(5)
+    rows = [("g", int(i % 1000 == 0), rng.random() ** 3) for i in range(5000)]
+    df = spark.createDataFrame(rows, "model_version string, label int, score double")
+    pos = [s for _, y, s in rows if y == 1]
+    neg = [s for _, y, s in rows if y == 0]
+    runs = ev._class_runs(df, ["model_version"], "score").collect()
+    assert len(runs) < 3000
+    assert (sum(r.pos for r in runs), sum(r.neg for r in runs)) == (len(pos), len(neg))
+    want = sum(p > n for p, n in itertools.product(pos, neg)) / (len(pos) * len(neg))
+    assert _one(ev.roc_auc(df, ["model_version"]), "roc_auc") == pytest.approx(want, abs=1e-12)
+
+
 def test_smaller_bounds_are_counted_by_halving(spark):
     bounds = [0.0, 1.0, 1.0, 2.0, 5.0]
     below = cumulative.bounds_below(F.array(*[F.lit(b) for b in bounds]), F.col("v"), 8)
