@@ -6,10 +6,12 @@ import decimal
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from compare import assert_same, spark_rows
 from cartwheel.plans import features, loads
 from cartwheel.schemas import PRODUCTS, TABLES
-from cartwheel.sources import catalog, warehouse
+from cartwheel.sources import catalog, lake, warehouse
 from cartwheel.sources.archive import compact_archive, read_archive
 from cartwheel.sources.tables import read_table, scan_interactions
 from cartwheel.plans.streams import run_archive
@@ -86,3 +88,14 @@ def test_declared_tables_hold_each_key_once_and_are_replaced(spark, sf_small, od
     joined = spark.sql("SELECT count(*) AS n FROM test_warehouse.user_interactions i "
                        "LEFT JOIN test_warehouse.products USING (product_id) LEFT JOIN test_warehouse.users u USING (user_id)")
     assert joined.first().n == spark.table("test_warehouse.user_interactions").count()
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    counts = lake.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "counts")
+    assert not shuffle_files() - before
+    assert counts.count() == 7
