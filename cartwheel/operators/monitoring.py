@@ -138,8 +138,14 @@ def _unpivot(counts: DataFrame, table: str, checks: list[str]) -> DataFrame:
 
 
 def _duplicate_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, as one grouped count over every column."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows minus distinct rows, as one grouped count over two 64-bit hashes of every column.
+
+    Tasks hold the hashes in place of long texts; two different rows pass for equal
+    with a chance of about 2^-128. A hash skips NULLs, so it also takes where they are.
+    """
+    values = [value for c in df.columns for value in (F.col(c).isNull(), F.col(c))]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_h{seed}") for seed in (1, 2)]
+    return (df.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
             .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_rows")))
 
 

@@ -93,3 +93,14 @@ def test_latency_by_history(spark):
     events = spark.createDataFrame([(1,), (1,), (None,), (3,)], "user_id long")
     got = {r.has_history: (r.n, r.p50) for r in mon.latency_by_history(valid, requests, events).collect()}
     assert got == {True: (2, 15.0), False: (1, 5.0)}
+
+
+def test_duplicate_rows_are_counted_without_their_texts(spark):
+    """Made-up rows: equal ones, and ones that differ only in where the NULL or the border of two texts is."""
+    rows = [(1, None, "ab", "c"), (1, None, "ab", "c"), (1, None, "ab", "c"), (None, 1, "ab", "c"), (1, None, "a", "bc"),
+            (1, None, None, "c"), (1, None, "c", None), (None, None, None, None), (None, None, None, None)]
+    counted = mon._duplicate_rows(spark.createDataFrame(rows, "a long, b long, s string, t string"))
+    assert counted.first().duplicate_rows == 3
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    dealt = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert dealt and not any("s#" in line for line in dealt)
