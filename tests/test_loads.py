@@ -99,3 +99,33 @@ def test_written_tables_leave_no_shuffle_files(spark):
     counts = lake.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "counts")
     assert not shuffle_files() - before
     assert counts.count() == 7
+
+
+def test_tables_are_written_by_small_tasks_unless_the_session_sets_a_size(spark):
+    def size():
+        return spark.conf.get(lake.TASK_SIZE_CONF, None)
+
+    with lake.small_tasks(spark):
+        assert size() == lake.TASK_SIZE
+    assert size() is None
+    spark.conf.set(lake.TASK_SIZE_CONF, "32k")
+    try:
+        with lake.small_tasks(spark):
+            assert size() == "32k"
+        assert size() == "32k"
+    finally:
+        spark.conf.unset(lake.TASK_SIZE_CONF)
+
+
+def test_a_large_table_is_written_by_more_tasks_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(lake, "TASK_SIZE", "64k")
+    changed = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", "spark.sql.shuffle.partitions": "32"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        counts = spark.range(400_000).groupBy(F.xxhash64("id").alias("id")).count().withColumn("task", F.spark_partition_id())
+        assert lake.stored(counts, "small_tasks").select("task").distinct().count() > 8
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
